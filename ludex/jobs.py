@@ -264,3 +264,115 @@ def duplicate_content_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     return quality.late_arrivals(score_lines(spark, root))
+
+
+# ---- loads and runs that write -----------------------------------------------------------------
+
+def _given_stores(root: str):
+    from ludex.sources.stores import StoreSet
+    return StoreSet(f"{root.rstrip('/')}/player_store.parquet", f"{root.rstrip('/')}/score_store.parquet")
+
+
+def create_store_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Create both stores in a new run folder, then report their column layout."""
+    from ludex.sources.stores import StoreSet, ensure_store_tables, new_run_folder, store_layout
+    run = new_run_folder(spark, "stores")
+    ensure_store_tables(spark, StoreSet(f"{run}/players", f"{run}/scores"))
+    return store_layout(spark)
+
+
+def load_players(spark: SparkSession, root: str) -> DataFrame:
+    """Player half of a load: the new player store after loading the whole player feed."""
+    from ludex.plans.load import run_load
+    from ludex.sources.stores import PLAYER_SCHEMA, new_run_folder, read_store
+    outcome = run_load(spark, player_lines(spark, root), score_lines(spark, root), _given_stores(root),
+                       new_run_folder(spark, "load-players"), load_players=True, load_scores=False)
+    return read_store(spark, outcome.stores.players, PLAYER_SCHEMA)
+
+
+def load_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Score half of a load: the new score store after loading the whole score feed."""
+    from ludex.plans.load import run_load
+    from ludex.sources.stores import SCORE_SCHEMA, new_run_folder, read_store
+    outcome = run_load(spark, player_lines(spark, root), score_lines(spark, root), _given_stores(root),
+                       new_run_folder(spark, "load-scores"), load_players=False, load_scores=True)
+    return read_store(spark, outcome.stores.scores, SCORE_SCHEMA)
+
+
+def etl_load(spark: SparkSession, root: str) -> DataFrame:
+    """Whole load run over both feeds; row counts per table and stage."""
+    from ludex.plans.load import counts_frame, run_load
+    from ludex.sources.stores import new_run_folder
+    outcome = run_load(spark, player_lines(spark, root), score_lines(spark, root), _given_stores(root),
+                       new_run_folder(spark, "etl-load"))
+    return counts_frame(spark, outcome.counts)
+
+
+def upsert_players(spark: SparkSession, root: str) -> DataFrame:
+    """The player store merged with the conformed whole-feed batch (not written)."""
+    from ludex.operators import upsert
+    clean = cleaning.clean_players(player_lines(spark, root))
+    conform.require_no_rows(conform.player_violations(clean), "player batch")
+    return upsert.upsert_players(read_table(spark, root, "player_store"), conform.conform_players(clean))
+
+
+def upsert_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The score store merged with the conformed whole-feed batch (not written)."""
+    from ludex.operators import upsert
+    clean = cleaning.clean_scores(score_lines(spark, root), _survivors(spark, root))
+    conform.require_no_rows(conform.score_violations(clean), "score batch")
+    return upsert.upsert_scores(read_table(spark, root, "score_store"),
+                                conform.conform_scores(clean, keep_position=True))
+
+
+def upsert_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Each key of the whole-feed batch as inserted, updated or unchanged."""
+    from ludex.operators import upsert
+    players, scores = _stores(spark, root)
+    clean_p = cleaning.clean_players(player_lines(spark, root))
+    clean_s = cleaning.clean_scores(score_lines(spark, root), cleaning.surviving_ids(clean_p))
+    batch_p = conform.conform_players(clean_p)
+    batch_s = conform.conform_scores(clean_s, keep_position=True)
+    new_p = upsert.upsert_players(players, batch_p)
+    new_s = upsert.upsert_scores(scores, batch_s)
+    return quality.upsert_changes(players, scores, new_p, new_s, batch_p, batch_s)
+
+
+def write_report_text(spark: SparkSession, root: str, run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
+    """Write the summary report to a text file in a new run folder and read it back."""
+    from ludex.sources.report_text import read_report_text
+    from ludex.sources.report_text import write_report_text as write_text
+    from ludex.sources.stores import new_run_folder
+    path = f"{new_run_folder(spark, 'report')}/report.txt"
+    write_text(spark, summary_report(spark, root, run_time), path)
+    return read_report_text(spark, path)
+
+
+def full_run(spark: SparkSession, root: str, run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
+    """Create stores if absent, load both feeds, then write the report over the new stores."""
+    from ludex.plans.load import run_load
+    from ludex.sources.report_text import write_report_text as write_text
+    from ludex.sources.stores import PLAYER_SCHEMA, SCORE_SCHEMA, ensure_store_tables, new_run_folder, read_store
+    run = new_run_folder(spark, "full-run")
+    given = _given_stores(root)
+    ensure_store_tables(spark, given)
+    outcome = run_load(spark, player_lines(spark, root), score_lines(spark, root), given, f"{run}/load")
+    players = read_store(spark, outcome.stores.players, PLAYER_SCHEMA)
+    scores = read_store(spark, outcome.stores.scores, SCORE_SCHEMA)
+    lines = report.summary_report(players, scores, run_time)
+    write_text(spark, lines, f"{run}/report.txt")
+    return spark.read.parquet(_persist(lines, f"{run}/report_lines"))
+
+
+def _persist(df: DataFrame, path: str) -> str:
+    df.write.mode("overwrite").parquet(path)
+    return path
+
+
+def replay_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Load the weekly drops one by one in order; the final score store."""
+    from ludex.plans.load import replay_drops
+    from ludex.sources.stores import SCORE_SCHEMA, new_run_folder, read_store
+    stores, _ = replay_drops(spark, player_lines(spark, root), score_lines(spark, root), _given_stores(root),
+                             new_run_folder(spark, "replay"))
+    return read_store(spark, stores.scores, SCORE_SCHEMA)
