@@ -73,3 +73,15 @@ def format_of_sample(sample: Column, default: str) -> Column:
     for fmt in reversed(CANDIDATE_FORMATS):
         out = F.when(parse_as(sample, fmt).isNotNull(), F.lit(fmt)).otherwise(out)
     return out
+
+
+def hour_start(ts: Column) -> Column:
+    """Start of the clock hour of a wall-clock timestamp, computed without any time zone."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
+def seconds_since(ts: Column, epoch_date: str) -> Column:
+    """Whole seconds from midnight of ``epoch_date`` to a wall-clock timestamp (no time zone)."""
+    days = F.datediff(F.to_date(ts), F.to_date(F.lit(epoch_date)))
+    return (days.cast("bigint") * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60
+            + F.floor(F.second(ts)).cast("bigint"))

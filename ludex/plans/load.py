@@ -62,9 +62,13 @@ def stage_batch(spark: SparkSession, player_lines: DataFrame, score_lines: DataF
 
 
 def run_load(spark: SparkSession, player_lines: DataFrame, score_lines: DataFrame,
-             current: StoreSet, out: str, load_players: bool = True, load_scores: bool = True) -> LoadOutcome:
+             current: StoreSet, out: str, load_players: bool = True, load_scores: bool = True,
+             count_lines: bool = True, mark: bool = True) -> LoadOutcome:
     """One all-or-nothing load of a batch of lines into new stores under ``out``.
 
+    ``count_lines`` adds the per-stage row counts (two extra passes); ``mark``
+    writes the run's own commit marker (replays record commits themselves).
+
     Raises :class:`ludex.operators.conform.BatchRejected` before any store write
     when the batch has a violation.  Stores not loaded are carried over by path.
     """
@@ -75,14 +79,14 @@ def run_load(spark: SparkSession, player_lines: DataFrame, score_lines: DataFram
         checks.append(conform.player_violations(staged_p))
     if load_scores:
         checks.append(conform.score_violations(staged_s))
-    for check in checks:
-        conform.require_no_rows(check, "batch rejected")
+    violations = checks[0] if len(checks) == 1 else checks[0].unionByName(checks[1])
+    conform.require_no_rows(violations, "batch rejected")
 
     counts = []
     players_path, scores_path = current.players, current.scores
     if load_players:
-        extracted = distinct_lines(player_lines).count()
-        cleaned = staged_p.count()
+        extracted = distinct_lines(player_lines).count() if count_lines else -1
+        cleaned = staged_p.count() if count_lines else -1
         counts += [("players", "extracted", extracted), ("players", "cleaned", cleaned),
                    ("players", "loaded", cleaned)]
         target = read_store(spark, current.players, PLAYER_SCHEMA)
@@ -90,15 +94,16 @@ def run_load(spark: SparkSession, player_lines: DataFrame, score_lines: DataFram
         players_path = f"{out}/players"
         new_players.write.mode("overwrite").parquet(players_path)
     if load_scores:
-        extracted = distinct_lines(score_lines).count()
-        cleaned = staged_s.count()
+        extracted = distinct_lines(score_lines).count() if count_lines else -1
+        cleaned = staged_s.count() if count_lines else -1
         counts += [("scores", "extracted", extracted), ("scores", "cleaned", cleaned),
                    ("scores", "loaded", cleaned)]
         target = read_store(spark, current.scores, SCORE_SCHEMA)
         new_scores = upsert.upsert_scores(target, conform.conform_scores(staged_s, keep_position=True))
         scores_path = f"{out}/scores"
         new_scores.write.mode("overwrite").parquet(scores_path)
-    write_marker(spark, f"{out}/_committed", players=players_path, scores=scores_path)
+    if mark:
+        write_marker(spark, f"{out}/_committed", players=players_path, scores=scores_path)
     return LoadOutcome(StoreSet(players_path, scores_path), tuple(counts))
 
 
@@ -133,7 +138,8 @@ def replay_drops(spark: SparkSession, player_lines: DataFrame, score_lines: Data
             break
         try:
             outcome = run_load(spark, player_lines.where(F.col("batch_no") == b),
-                               score_lines.where(F.col("batch_no") == b), current, f"{run}/drop={b:05d}")
+                               score_lines.where(F.col("batch_no") == b), current, f"{run}/drop={b:05d}",
+                               count_lines=False, mark=False)
         except conform.BatchRejected:
             break
         write_marker(spark, f"{run}/commits/drop={b:05d}", players=outcome.stores.players,

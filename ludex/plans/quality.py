@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludex.functions.collation import fold
-from ludex.functions.datetimes import DEFAULT_DATE_FORMAT, DEFAULT_TIMESTAMP_FORMAT, parse_with
+from ludex.functions.datetimes import DEFAULT_DATE_FORMAT, DEFAULT_TIMESTAMP_FORMAT, parse_with, seconds_since
 from ludex.functions.numbers import parse_number, parse_whole_id
 from ludex.operators import cleaning
 from ludex.operators.checks import column_bound_violations, orphan_rows, primary_key_violations
@@ -164,11 +164,13 @@ def duplicate_content_scores(clean_scores_df: DataFrame) -> DataFrame:
     return groups.select(F.col("score_ids")[0].alias("first_score_id"), F.col("ids").cast("bigint"), "score_ids")
 
 
-def late_arrivals(score_lines: DataFrame, epoch: str = "2024-01-01 00:00:00") -> DataFrame:
-    """Deduplicated score lines that arrive in a later weekly drop than the week they were played in."""
+def late_arrivals(score_lines: DataFrame, epoch: str = "2024-01-01") -> DataFrame:
+    """Deduplicated score lines that arrive in a later weekly drop than the week they were played in.
+
+    Week ``w`` of a play time counts whole weeks from midnight of ``epoch``, from 1.
+    """
     parsed = cleaning.parsed_scores(score_lines).where(F.col("played_at").isNotNull())
-    seconds = F.unix_timestamp(F.col("played_at").cast("timestamp_ntz")) - F.unix_timestamp(
-        F.lit(epoch).cast("timestamp_ntz"))
+    seconds = seconds_since(F.col("played_at"), epoch)
     week = (F.floor(seconds / F.lit(7 * 86400)) + 1).cast("int")
     return (
         parsed.withColumn("_w", week)
