@@ -56,3 +56,14 @@ def merge_spellings(partials: DataFrame, col: str, sums: dict[str, str], label:
         .agg(F.min(col).alias(label), *aggs)
         .drop("_k")
     )
+
+
+def merge_groups(partials: DataFrame, exact: list[str], folded: list[str], sums: dict[str, str]) -> DataFrame:
+    """Second phase of a two-phase grouping on several keys.
+
+    ``exact`` keys compare as they are; ``folded`` keys compare ignoring case and
+    accents and are labelled by the smallest spelling within each group.
+    """
+    keys = [F.col(c) for c in exact] + [fold(c).alias(f"_k{i}") for i, c in enumerate(folded)]
+    aggs = [F.min(c).alias(c) for c in folded] + [F.sum(src).alias(dst) for dst, src in sums.items()]
+    return partials.groupBy(*keys).agg(*aggs).drop(*[f"_k{i}" for i in range(len(folded))])

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ludex.functions.collation import merge_spellings, spelling_labels
+from ludex.functions.collation import merge_groups, spelling_labels
 from ludex.plans.measures import exact_sum, mean_half_up
 from ludex.plans.report import scores_with_players
 
@@ -73,9 +73,7 @@ def country_game_means(scores: DataFrame, players: DataFrame) -> DataFrame:
     partial = joined.groupBy("country", "game").agg(
         F.count(F.lit(1)).alias("n"), exact_sum("score").alias("total")
     )
-    by_country = with_label(partial, "country")
-    by_both = with_label(by_country, "game")
-    merged = by_both.groupBy("country", "game").agg(F.sum("n").alias("sessions"), F.sum("total").alias("total"))
+    merged = merge_groups(partial, [], ["country", "game"], {"sessions": "n", "total": "total"})
     return merged.select(
         "country", "game",
         F.col("sessions").cast("bigint").alias("sessions"),
@@ -90,8 +88,8 @@ def sessions_by_day(scores: DataFrame) -> DataFrame:
         .groupBy(F.to_date("played_at").alias("day"), "platform")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    labelled = with_label(partial, "platform")
-    return labelled.groupBy("day", "platform").agg(F.sum("n").cast("bigint").alias("sessions"))
+    merged = merge_groups(partial, ["day"], ["platform"], {"sessions": "n"})
+    return merged.select("day", "platform", F.col("sessions").cast("bigint"))
 
 
 def registrations_by_month(players: DataFrame) -> DataFrame:
@@ -280,3 +278,45 @@ def linked_accounts(players: DataFrame, checkpoint_every: int = 4, max_rounds: i
     return labels.join(sizes, "label").where(F.col("group_size") >= 2).select(
         "player_id", F.col("label").cast("bigint").alias("group_id"), F.col("group_size").cast("bigint")
     )
+
+
+# Reference SQL (DuckDB dialect) for the analytics whose result SQL states directly,
+# used by the tests.
+
+REGISTRATIONS_BY_MONTH_SQL = """
+SELECT CAST(date_trunc('month', registration_date) AS DATE) AS month, count(*) AS players
+FROM player_store WHERE registration_date IS NOT NULL GROUP BY 1
+"""
+
+PLAYER_STATS_SQL = """
+SELECT p.player_id, p.username, count(s.player_id) AS sessions, sum(s.score) AS total_score,
+       max(s.score) AS best_score,
+       CASE WHEN count(s.player_id) > 0 THEN
+         CAST(((sum(s.score)::HUGEINT * 20000 + count(s.player_id)) // (2 * count(s.player_id))) AS DECIMAL(24,0))
+           ::DECIMAL(24,4) / 10000 END AS avg_score,
+       min(s.played_at) AS first_played, max(s.played_at) AS last_played
+FROM player_store p LEFT JOIN score_store s USING (player_id)
+GROUP BY p.player_id, p.username
+"""
+
+MOST_ACTIVE_PLAYERS_SQL = """
+WITH c AS (SELECT player_id, count(*) AS sessions FROM score_store GROUP BY player_id
+           ORDER BY sessions DESC, player_id LIMIT 10)
+SELECT row_number() OVER (ORDER BY c.sessions DESC, c.player_id) AS rank, c.player_id, p.username, c.sessions
+FROM c LEFT JOIN player_store p USING (player_id)
+"""
+
+SESSIONS_BY_DAY_SQL = """
+SELECT CAST(played_at AS DATE) AS day, min(platform) AS platform, count(*) AS sessions
+FROM score_store WHERE played_at IS NOT NULL AND platform IS NOT NULL
+GROUP BY CAST(played_at AS DATE), lower(strip_accents(platform))
+"""
+
+LEADERBOARD_BY_GAME_SQL = """
+WITH j AS (
+  SELECT s.scores_id, s.game, s.score, p.username, lower(strip_accents(s.game)) AS k
+  FROM score_store s JOIN player_store p USING (player_id) WHERE s.game IS NOT NULL),
+l AS (SELECT k, min(game) AS label FROM j GROUP BY k),
+r AS (SELECT j.*, row_number() OVER (PARTITION BY j.k ORDER BY j.score DESC, j.scores_id) AS rank FROM j)
+SELECT l.label AS game, r.rank, r.scores_id, r.username, r.score FROM r JOIN l USING (k) WHERE r.rank <= 5
+"""

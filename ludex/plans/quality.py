@@ -229,3 +229,11 @@ def upsert_changes(player_store: DataFrame, score_store: DataFrame,
         F.when(F.col("_had").isNull(), "inserted").when(s_same, "unchanged").otherwise("updated").alias("change"))
     return players.unionByName(scores)
 
+
+
+# Reference SQL (DuckDB dialect) for the store checks, used by the tests.
+
+USERNAME_CONFLICTS_SQL = """
+SELECT username, count(*) AS players, list(player_id ORDER BY player_id) AS player_ids
+FROM player_store WHERE username IS NOT NULL GROUP BY username HAVING count(*) > 1
+"""

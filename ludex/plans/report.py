@@ -159,3 +159,45 @@ def summary_report(players: DataFrame, scores: DataFrame, run_time: str) -> Data
         F.row_number().over(order).cast("int").alias("line_no"),
         "line",
     )
+
+
+# Reference SQL (DuckDB dialect) stating the same results over the stored tables,
+# used by the tests.  ``lower(strip_accents(x))`` is the case- and accent-blind key.
+
+TOTAL_COUNTS_SQL = """
+SELECT (SELECT count(*) FROM player_store) AS players,
+       (SELECT count(*) FROM score_store) AS scores,
+       (SELECT count(DISTINCT lower(strip_accents(game))) FROM score_store) AS games
+"""
+
+COUNT_DISTINCT_GAMES_SQL = """
+SELECT count(DISTINCT lower(strip_accents(game))) AS games FROM score_store
+"""
+
+TOP_SCORES_SQL = """
+SELECT row_number() OVER (ORDER BY s.score DESC, s.scores_id) AS rank, s.scores_id, p.username, s.game, s.score
+FROM score_store s JOIN player_store p USING (player_id)
+ORDER BY s.score DESC, s.scores_id LIMIT 5
+"""
+
+AVG_SCORE_BY_GAME_SQL = """
+SELECT min(game) AS game, count(*) AS sessions,
+       CAST(((sum(score)::HUGEINT * 20000 + count(*)) // (2 * count(*))) AS DECIMAL(24,0))::DECIMAL(24,4) / 10000
+         AS avg_score
+FROM score_store GROUP BY lower(strip_accents(game))
+"""
+
+PLAYERS_BY_COUNTRY_SQL = """
+SELECT min(country) AS country, count(*) AS players FROM player_store
+WHERE country IS NOT NULL GROUP BY lower(strip_accents(country))
+"""
+
+SESSIONS_BY_PLATFORM_SQL = """
+SELECT min(platform) AS platform, count(*) AS sessions FROM score_store
+WHERE platform IS NOT NULL GROUP BY lower(strip_accents(platform))
+"""
+
+JOIN_SCORES_PLAYERS_SQL = """
+SELECT s.scores_id, s.player_id, p.username, s.game, s.score
+FROM score_store s JOIN player_store p USING (player_id)
+"""
