@@ -45,10 +45,17 @@ def _c(col):
     return F.col(col) if isinstance(col, str) else col
 
 
+# Formats whose layout Spark's own cast reads exactly once the regular expression
+# has fixed the shape; the cast validates the calendar and never applies a zone.
+_CASTABLE = {"yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd"}
+
+
 def parse_as(col: Column | str, fmt: str) -> Column:
     """Parse text with one literal format into ``timestamp_ntz``; null when it does not fit."""
     regex, fields = _LAYOUTS[fmt]
     c = _c(col)
+    if fmt in _CASTABLE:
+        return F.when(c.rlike(regex), c.try_cast("timestamp_ntz"))
     part = {name: F.regexp_extract(c, regex, i + 1).cast("int") for i, name in enumerate(fields)}
     zero = F.lit(0)
     ts = F.try_make_timestamp_ntz(
