@@ -24,6 +24,25 @@ def _stores(spark: SparkSession, root: str):
     return read_table(spark, root, "player_store"), read_table(spark, root, "score_store")
 
 
+def _empty_when_rejected(schema: str):
+    """Run a job; when its batch is rejected the job has failed and returns no rows."""
+    def wrap(fn):
+        def run(spark: SparkSession, root: str, *args, **kwargs) -> DataFrame:
+            try:
+                return fn(spark, root, *args, **kwargs)
+            except conform.BatchRejected:
+                return spark.createDataFrame([], schema)
+        run.__name__, run.__doc__ = fn.__name__, fn.__doc__
+        return run
+    return wrap
+
+
+PLAYER_ROW = ("player_id bigint, username string, email string, registration_date date, country string, "
+              "level int")
+SCORE_ROW = ("scores_id string, player_id bigint, game string, score int, duration_minutes int, "
+             "played_at timestamp_ntz, platform string")
+
+
 def _survivors(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.surviving_ids(cleaning.clean_players(player_lines(spark, root)))
 
@@ -195,12 +214,14 @@ def clean_scores(spark: SparkSession, root: str) -> DataFrame:
         "score_id", "player_id", "game", "score", "duration_minutes", "played_at", "platform")
 
 
+@_empty_when_rejected(PLAYER_ROW)
 def conform_players(spark: SparkSession, root: str) -> DataFrame:
     clean = cleaning.clean_players(player_lines(spark, root))
     conform.require_no_rows(conform.player_violations(clean), "player batch")
     return conform.conform_players(clean)
 
 
+@_empty_when_rejected(SCORE_ROW)
 def conform_scores(spark: SparkSession, root: str) -> DataFrame:
     clean = cleaning.clean_scores(score_lines(spark, root), _survivors(spark, root))
     conform.require_no_rows(conform.score_violations(clean), "score batch")
@@ -214,11 +235,11 @@ def validate_batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rejected_players(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.rejected_players(player_lines(spark, root))
+    return cleaning.rejected_players(player_lines(spark, root)).drop("batch_no")
 
 
 def rejected_scores(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.rejected_scores(score_lines(spark, root), _survivors(spark, root))
+    return cleaning.rejected_scores(score_lines(spark, root), _survivors(spark, root)).drop("batch_no")
 
 
 def orphan_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -281,6 +302,7 @@ def create_store_tables(spark: SparkSession, root: str) -> DataFrame:
     return store_layout(spark)
 
 
+@_empty_when_rejected(PLAYER_ROW)
 def load_players(spark: SparkSession, root: str) -> DataFrame:
     """Player half of a load: the new player store after loading the whole player feed."""
     from ludex.plans.load import run_load
@@ -290,6 +312,7 @@ def load_players(spark: SparkSession, root: str) -> DataFrame:
     return read_store(spark, outcome.stores.players, PLAYER_SCHEMA)
 
 
+@_empty_when_rejected(SCORE_ROW)
 def load_scores(spark: SparkSession, root: str) -> DataFrame:
     """Score half of a load: the new score store after loading the whole score feed."""
     from ludex.plans.load import run_load
@@ -299,6 +322,7 @@ def load_scores(spark: SparkSession, root: str) -> DataFrame:
     return read_store(spark, outcome.stores.scores, SCORE_SCHEMA)
 
 
+@_empty_when_rejected("table_name string, stage string, rows bigint")
 def etl_load(spark: SparkSession, root: str) -> DataFrame:
     """Whole load run over both feeds; row counts per table and stage."""
     from ludex.plans.load import counts_frame, run_load
@@ -308,6 +332,7 @@ def etl_load(spark: SparkSession, root: str) -> DataFrame:
     return counts_frame(spark, outcome.counts)
 
 
+@_empty_when_rejected(PLAYER_ROW)
 def upsert_players(spark: SparkSession, root: str) -> DataFrame:
     """The player store merged with the conformed whole-feed batch (not written)."""
     from ludex.operators import upsert
@@ -316,6 +341,7 @@ def upsert_players(spark: SparkSession, root: str) -> DataFrame:
     return upsert.upsert_players(read_table(spark, root, "player_store"), conform.conform_players(clean))
 
 
+@_empty_when_rejected(SCORE_ROW)
 def upsert_scores(spark: SparkSession, root: str) -> DataFrame:
     """The score store merged with the conformed whole-feed batch (not written)."""
     from ludex.operators import upsert
@@ -348,6 +374,7 @@ def write_report_text(spark: SparkSession, root: str, run_time: str = DEFAULT_RU
     return read_report_text(spark, path)
 
 
+@_empty_when_rejected("section_no int, line_no int, line string")
 def full_run(spark: SparkSession, root: str, run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
     """Create stores if absent, load both feeds, then write the report over the new stores."""
     from ludex.plans.load import run_load

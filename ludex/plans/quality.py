@@ -154,10 +154,9 @@ def score_id_case_collisions(score_lines: DataFrame, score_store: DataFrame) ->
 def duplicate_content_scores(clean_scores_df: DataFrame) -> DataFrame:
     """Clean scores whose whole content repeats under two or more score ids."""
     content = ["player_id", "game", "score", "duration_minutes", "played_at", "platform"]
-    key = F.xxhash64(*[F.col(c) for c in content]).alias("_h")
     groups = (
-        clean_scores_df.select(key, *content, "score_id")
-        .groupBy("_h", *content)
+        clean_scores_df.select(*content, "score_id")
+        .groupBy(*content)
         .agg(F.count(F.lit(1)).alias("ids"), F.sort_array(F.collect_list("score_id")).alias("score_ids"))
         .where(F.col("ids") > 1)
     )
