@@ -43,6 +43,13 @@ SCORE_ROW = ("scores_id string, player_id bigint, game string, score int, durati
              "played_at timestamp_ntz, platform string")
 
 
+def _materialized(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder so that checks and outputs reuse it."""
+    from ludex.sources.stores import checkpoint_root
+    checkpoint_root(spark)
+    return df.checkpoint(eager=True)
+
+
 def _survivors(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.surviving_ids(cleaning.clean_players(player_lines(spark, root)))
 
@@ -216,14 +223,14 @@ def clean_scores(spark: SparkSession, root: str) -> DataFrame:
 
 @_empty_when_rejected(PLAYER_ROW)
 def conform_players(spark: SparkSession, root: str) -> DataFrame:
-    clean = cleaning.clean_players(player_lines(spark, root))
+    clean = _materialized(spark, cleaning.clean_players(player_lines(spark, root)))
     conform.require_no_rows(conform.player_violations(clean), "player batch")
     return conform.conform_players(clean)
 
 
 @_empty_when_rejected(SCORE_ROW)
 def conform_scores(spark: SparkSession, root: str) -> DataFrame:
-    clean = cleaning.clean_scores(score_lines(spark, root), _survivors(spark, root))
+    clean = _materialized(spark, cleaning.clean_scores(score_lines(spark, root), _survivors(spark, root)))
     conform.require_no_rows(conform.score_violations(clean), "score batch")
     return conform.conform_scores(clean)
 
@@ -336,7 +343,7 @@ def etl_load(spark: SparkSession, root: str) -> DataFrame:
 def upsert_players(spark: SparkSession, root: str) -> DataFrame:
     """The player store merged with the conformed whole-feed batch (not written)."""
     from ludex.operators import upsert
-    clean = cleaning.clean_players(player_lines(spark, root))
+    clean = _materialized(spark, cleaning.clean_players(player_lines(spark, root)))
     conform.require_no_rows(conform.player_violations(clean), "player batch")
     return upsert.upsert_players(read_table(spark, root, "player_store"), conform.conform_players(clean))
 
@@ -345,7 +352,7 @@ def upsert_players(spark: SparkSession, root: str) -> DataFrame:
 def upsert_scores(spark: SparkSession, root: str) -> DataFrame:
     """The score store merged with the conformed whole-feed batch (not written)."""
     from ludex.operators import upsert
-    clean = cleaning.clean_scores(score_lines(spark, root), _survivors(spark, root))
+    clean = _materialized(spark, cleaning.clean_scores(score_lines(spark, root), _survivors(spark, root)))
     conform.require_no_rows(conform.score_violations(clean), "score batch")
     return upsert.upsert_scores(read_table(spark, root, "score_store"),
                                 conform.conform_scores(clean, keep_position=True))
@@ -355,8 +362,8 @@ def upsert_changes(spark: SparkSession, root: str) -> DataFrame:
     """Each key of the whole-feed batch as inserted, updated or unchanged."""
     from ludex.operators import upsert
     players, scores = _stores(spark, root)
-    clean_p = cleaning.clean_players(player_lines(spark, root))
-    clean_s = cleaning.clean_scores(score_lines(spark, root), cleaning.surviving_ids(clean_p))
+    clean_p = _materialized(spark, cleaning.clean_players(player_lines(spark, root)))
+    clean_s = _materialized(spark, cleaning.clean_scores(score_lines(spark, root), cleaning.surviving_ids(clean_p)))
     batch_p = conform.conform_players(clean_p)
     batch_s = conform.conform_scores(clean_s, keep_position=True)
     new_p = upsert.upsert_players(players, batch_p)

@@ -36,9 +36,12 @@ def as_lines(feed: DataFrame, fields) -> DataFrame:
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per line: copies of a line (same file and line number) collapse.
 
-    Copies are identical in every column, so whichever copy survives is the line.
+    Copies are identical in every column, so a plain ``distinct`` keeps exactly one
+    row per line; it plans as a hash aggregate with map-side combine, whereas
+    ``dropDuplicates`` on the position would carry every other column through
+    ``first()`` buffers and fall back to a sort-based aggregate.
     """
-    return lines.dropDuplicates(["file_name", "line_no"])
+    return lines.distinct()
 
 
 def player_lines(spark: SparkSession, root: str) -> DataFrame:
