@@ -147,6 +147,14 @@ def player_clusters(spark: SparkSession, root: str) -> DataFrame:
     return analytics.player_clusters(players, scores)
 
 
+def weekly_retention(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.weekly_retention(read_table(spark, root, "score_store"))
+
+
+def game_popularity_trend(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.game_popularity_trend(read_table(spark, root, "score_store"))
+
+
 def linked_accounts(spark: SparkSession, root: str) -> DataFrame:
     return analytics.linked_accounts(read_table(spark, root, "player_store"))
 

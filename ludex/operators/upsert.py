@@ -21,25 +21,20 @@ PLAYER_COLUMNS = ("player_id", "username", "email", "registration_date", "countr
 SCORE_COLUMNS = ("scores_id", "player_id", "game", "score", "duration_minutes", "played_at", "platform")
 SCORE_VALUES = ("game", "score", "duration_minutes", "played_at", "platform")
 
-# Largest batch key set that is broadcast to the store's tasks (about 50 MB of keys).
-BROADCAST_KEYS = 1_000_000
+# Largest batch key set that is broadcast to the store's tasks (about 10 MB of keys).
+BROADCAST_KEYS = 200_000
 
 
-def bounded_broadcast(keys: DataFrame, max_rows: int | None) -> DataFrame:
-    """``keys`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
-
-    The size is checked by counting at most ``max_rows + 1`` rows, so the broadcast
-    always has a proven bound; beyond it the join shuffles both sides instead.
-    """
-    if max_rows is None:
-        return keys
-    return F.broadcast(keys) if keys.limit(max_rows + 1).count() <= max_rows else keys
+def fits(df: DataFrame, max_rows: int | None) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (counts no more than ``max_rows + 1``)."""
+    return max_rows is not None and df.limit(max_rows + 1).count() <= max_rows
 
 
 def upsert_players(target: DataFrame, batch: DataFrame, broadcast_below: int | None = BROADCAST_KEYS) -> DataFrame:
     """New player store: batch rows replace stored rows of the same id; nothing is deleted."""
     batch = batch.select(*PLAYER_COLUMNS)
-    ids = bounded_broadcast(batch.select("player_id"), broadcast_below)
+    ids = batch.select("player_id")
+    ids = F.broadcast(ids) if fits(ids, broadcast_below) else ids
     kept = target.select(*PLAYER_COLUMNS).join(ids, "player_id", "left_anti")
     return kept.unionByName(batch)
 
@@ -48,13 +43,16 @@ def upsert_scores(target: DataFrame, batch: DataFrame, broadcast_below: int | No
     """New score store from ``target`` and a conformed ``batch`` that carries its file position.
 
     ``batch`` must have ``batch_no, file_name, line_no`` besides the stored columns.
-    Stored rows whose key the batch does not touch pass straight through an
-    anti-join on the batch's distinct keys; when that key set is at most
-    ``broadcast_below`` rows it is broadcast, so the store is never shuffled, and
-    beyond that the join shuffles both sides.  Only touched keys meet in the
-    merging aggregate.
+    A batch with at most ``broadcast_below`` distinct keys (a small incremental
+    load) has its keys broadcast: stored rows it does not touch pass straight
+    through a broadcast anti-join without being shuffled, and only touched keys
+    meet in the merging aggregate.  A larger batch (the size is checked first)
+    merges in one aggregate over store and batch, a single shuffle on the key.
     """
-    keys = bounded_broadcast(batch.select(fold("scores_id").alias("_k")).distinct(), broadcast_below)
+    keys = batch.select(fold("scores_id").alias("_k")).distinct()
+    if not fits(keys, broadcast_below):
+        return _merge_scores(target, batch)
+    keys = F.broadcast(keys)
     keyed = target.select(*SCORE_COLUMNS).withColumn("_k", fold("scores_id"))
     untouched = keyed.join(keys, "_k", "left_anti").drop("_k")
     touched = keyed.join(keys, "_k", "left_semi").drop("_k")

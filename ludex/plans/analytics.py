@@ -320,3 +320,38 @@ l AS (SELECT k, min(game) AS label FROM j GROUP BY k),
 r AS (SELECT j.*, row_number() OVER (PARTITION BY j.k ORDER BY j.score DESC, j.scores_id) AS rank FROM j)
 SELECT l.label AS game, r.rank, r.scores_id, r.username, r.score FROM r JOIN l USING (k) WHERE r.rank <= 5
 """
+
+
+def _play_week(played_at: F.Column, epoch: str = "2023-01-02") -> F.Column:
+    """Monday-based week start of a wall-clock play time (no time zone involved)."""
+    day = F.to_date(played_at)
+    return F.date_sub(day, F.pmod(F.datediff(day, F.to_date(F.lit(epoch))), F.lit(7)).cast("int"))
+
+
+def weekly_retention(scores: DataFrame) -> DataFrame:
+    """Per play week: active players, how many play again the next week, and that share.
+
+    Activity is reduced to distinct ``(player, week)`` pairs first (map-side
+    combined, so the heavy account is one pair per week); the next-week test is an
+    equi-join of those pairs with themselves shifted by seven days.
+    """
+    active = scores.where(F.col("played_at").isNotNull()).select(
+        "player_id", _play_week(F.col("played_at")).alias("week")).distinct()
+    nxt = active.select("player_id", F.date_sub(F.col("week"), 7).alias("week"), F.lit(1).alias("_back"))
+    joined = active.join(nxt, ["player_id", "week"], "left")
+    return joined.groupBy("week").agg(
+        F.count(F.lit(1)).cast("bigint").alias("active_players"),
+        F.count("_back").cast("bigint").alias("returning_players"),
+    ).withColumn("retention", F.round(F.col("returning_players") / F.col("active_players"), 4))
+
+
+def game_popularity_trend(scores: DataFrame) -> DataFrame:
+    """Sessions per game group and play week, with the week-over-week change."""
+    partial = (scores.where(F.col("played_at").isNotNull() & F.col("game").isNotNull())
+               .groupBy(_play_week(F.col("played_at")).alias("week"), "game")
+               .agg(F.count(F.lit(1)).alias("n")))
+    labelled = with_label(partial, "game")
+    weekly = labelled.groupBy("game", "week").agg(F.sum("n").cast("bigint").alias("sessions"))
+    prev = Window.partitionBy("game").orderBy("week")
+    return weekly.withColumn(
+        "change", (F.col("sessions") - F.lag("sessions").over(prev)).cast("bigint"))

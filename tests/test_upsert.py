@@ -32,3 +32,14 @@ def test_score_keys_ignore_case_and_keep_the_stored_player(spark):
     assert (out["c"].player_id, out["c"].game, out["c"].score) == (3, "y", 40)
     twice = upsert.upsert_scores(upsert.upsert_scores(target, batch), batch)
     assert {tuple(r) for r in twice.collect()} == {tuple(r) for r in out.values()}
+
+
+def test_broadcast_and_shuffle_paths_agree(spark):
+    t = datetime.datetime(2024, 1, 1, 10, 0)
+    target = spark.createDataFrame([(f"S{i}", i, "g", i, 1, t, "PC") for i in range(50)], S)
+    batch = spark.createDataFrame([(f"s{i}", 100 + i, "h", 2 * i, None, None, None, 1, "f", i)
+                                   for i in range(40, 60)], SB)
+    a = {tuple(r) for r in upsert.upsert_scores(target, batch).collect()}
+    b = {tuple(r) for r in upsert.upsert_scores(target, batch, broadcast_below=None).collect()}
+    c = {tuple(r) for r in upsert.upsert_scores(target, batch, broadcast_below=5).collect()}
+    assert a == b == c and len(a) == 60
