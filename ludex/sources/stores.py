@@ -50,11 +50,15 @@ class StoreSet:
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by the session's ``spark.checkpoint.dir`` (required)."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
+        return root.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if not current:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
-    spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    return current.rstrip("/")
 
 
 def new_run_folder(spark: SparkSession, name: str) -> str:

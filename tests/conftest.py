@@ -19,7 +19,12 @@ def spark():
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ludex-test-ckpt-"))
+        folder = tempfile.mkdtemp(prefix="ludex-test-ckpt-")
+        session.sparkContext.setCheckpointDir(folder)
+        try:
+            session.conf.set("spark.checkpoint.dir", folder)
+        except Exception:
+            pass
     yield session
 
 
