@@ -282,7 +282,7 @@ def linked_accounts(players: DataFrame, checkpoint_every: int = 4, max_rounds: i
     )
 
 
-# Reference SQL (DuckDB dialect) for the analytics whose result SQL states directly,
+# SQL (DuckDB dialect) stating the analytics that SQL can state directly, an independent check
 # used by the tests.
 
 REGISTRATIONS_BY_MONTH_SQL = """

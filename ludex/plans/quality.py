@@ -230,7 +230,7 @@ def upsert_changes(player_store: DataFrame, score_store: DataFrame,
 
 
 
-# Reference SQL (DuckDB dialect) for the store checks, used by the tests.
+# SQL (DuckDB dialect) stating the store checks, an independent check used by the tests.
 
 USERNAME_CONFLICTS_SQL = """
 SELECT username, count(*) AS players, list(player_id ORDER BY player_id) AS player_ids

@@ -161,7 +161,7 @@ def summary_report(players: DataFrame, scores: DataFrame, run_time: str) -> Data
     )
 
 
-# Reference SQL (DuckDB dialect) stating the same results over the stored tables,
+# SQL (DuckDB dialect) stating the same results over the stored tables, an independent check
 # used by the tests.  ``lower(strip_accents(x))`` is the case- and accent-blind key.
 
 TOTAL_COUNTS_SQL = """

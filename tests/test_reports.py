@@ -85,7 +85,7 @@ def _norm(v):
 
 
 @pytest.mark.parametrize("name", sorted(ORACLE))
-def test_store_queries_match_reference_sql(spark, sf_small, name):
+def test_store_queries_match_their_sql(spark, sf_small, name):
     got = sorted((tuple(_norm(v) for v in r) for r in getattr(jobs, name)(spark, sf_small).collect()), key=repr)
     con = duckdb.connect()
     for t in ("player_store", "score_store"):
