@@ -105,3 +105,62 @@ def test_clean_players_and_scores_match_row_by_row_rules(spark, sf_small):
     want_s = clean_scores(sf_small, survivors)
     got_s = [tuple(r) for r in jobs.clean_scores(spark, sf_small).collect()]
     assert sorted(got_s, key=repr) == sorted(want_s, key=repr)
+
+
+def _int32_problem(v, rounded=False):
+    x = number(v) if v is not None else None
+    if v is None:
+        return False
+    if rounded:
+        if x is None:
+            return False
+        r = float(int(abs(x) + 0.5)) * (1 if x >= 0 else -1)
+        return not (-2**31 <= r <= 2**31 - 1)
+    if x is None:
+        return True
+    t = float(int(x))
+    return not (-2**31 <= t <= 2**31 - 1)
+
+
+def test_column_bounds_match_row_by_row_rules(spark, sf_small):
+    want = set()
+    players = lines(f"{sf_small}/player_feed.parquet",
+                    ["player_id", "username", "email", "registration_date", "country", "level"])
+    for r in players.itertuples(index=False):
+        for c, n in (("username", 100), ("email", 200), ("country", 100)):
+            if getattr(r, c) is not None and len(getattr(r, c)) > n:
+                want.add(("player_feed", r.file_name, r.line_no, c, getattr(r, c)))
+        for c in ("player_id", "level"):
+            if _int32_problem(getattr(r, c)):
+                want.add(("player_feed", r.file_name, r.line_no, c, getattr(r, c)))
+    scores = lines(f"{sf_small}/score_feed.parquet",
+                   ["score_id", "player_id", "game", "score", "duration_minutes", "played_at", "platform"])
+    for r in scores.itertuples(index=False):
+        for c, n in (("score_id", 20), ("game", 100), ("platform", 50)):
+            if getattr(r, c) is not None and len(getattr(r, c)) > n:
+                want.add(("score_feed", r.file_name, r.line_no, c, getattr(r, c)))
+        if _int32_problem(r.duration_minutes):
+            want.add(("score_feed", r.file_name, r.line_no, "duration_minutes", r.duration_minutes))
+        if _int32_problem(r.score, rounded=True):
+            want.add(("score_feed", r.file_name, r.line_no, "score", r.score))
+    got = {tuple(r) for r in jobs.check_column_bounds(spark, sf_small).collect()}
+    assert got == want
+
+
+def test_late_arrivals_match_row_by_row_rules(spark, sf_small):
+    df = lines(f"{sf_small}/score_feed.parquet",
+               ["score_id", "player_id", "game", "score", "duration_minutes", "played_at", "platform"])
+    epoch = datetime.datetime(2024, 1, 1)
+    seen, want = set(), set()
+    for r in df.itertuples(index=False):
+        if r.score_id in seen:
+            continue
+        seen.add(r.score_id)
+        t = ts_iso(r.played_at)
+        if t is None:
+            continue
+        week = (t - epoch) // datetime.timedelta(days=7) + 1
+        if r.batch_no > week:
+            want.add((r.score_id, r.batch_no, t, r.batch_no - week))
+    got = {tuple(r) for r in jobs.late_arrivals(spark, sf_small).collect()}
+    assert got == want
