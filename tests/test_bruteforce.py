@@ -164,3 +164,44 @@ def test_late_arrivals_match_row_by_row_rules(spark, sf_small):
             want.add((r.score_id, r.batch_no, t, r.batch_no - week))
     got = {tuple(r) for r in jobs.late_arrivals(spark, sf_small).collect()}
     assert got == want
+
+
+def test_primary_keys_and_parse_failures_match_row_by_row_rules(spark, sf_small):
+    import unicodedata
+    from collections import Counter
+
+    def fold(v):
+        # case- and accent-blind key for the plain ASCII-and-Latin ids of these tables
+        return "".join(ch for ch in unicodedata.normalize("NFD", v) if not unicodedata.combining(ch)).lower()
+
+    pf = lines(f"{sf_small}/player_feed.parquet",
+               ["player_id", "username", "email", "registration_date", "country", "level"])
+    sf = lines(f"{sf_small}/score_feed.parquet",
+               ["score_id", "player_id", "game", "score", "duration_minutes", "played_at", "platform"])
+    ps = pd.read_parquet(f"{sf_small}/player_store.parquet")
+    ss = pd.read_parquet(f"{sf_small}/score_store.parquet")
+    want = set()
+    for table, keys in (("player_feed", [whole(v) for v in pf.player_id]), ("player_store", list(ps.player_id))):
+        for k, n in Counter(keys).items():
+            if k is None or n > 1:
+                want.add((table, None if k is None else str(int(k)), n))
+    for table, ids in (("score_feed", list(sf.score_id)), ("score_store", list(ss.scores_id))):
+        groups = {}
+        for v in ids:
+            groups.setdefault(None if v is None else fold(v), []).append(v)
+        for k, vs in groups.items():
+            if k is None or len(vs) > 1:
+                want.add((table, None if k is None else min(vs), len(vs)))
+    got = {tuple(r) for r in jobs.check_primary_keys(spark, sf_small).collect()}
+    assert got == want
+
+    failures = {tuple(r) for r in jobs.parse_failure_summary(spark, sf_small).collect()}
+    def count(values, ok):
+        present = [v for v in values if v is not None]
+        return len(present), sum(1 for v in present if not ok(v))
+    assert failures == {
+        ("player_feed", "registration_date", *count(pf.registration_date, date_ymd)),
+        ("player_feed", "email", *count(pf.email, lambda v: "@" in v)),
+        ("score_feed", "score", *count(sf.score, lambda v: number(v) is not None)),
+        ("score_feed", "played_at", *count(sf.played_at, ts_iso)),
+    }
