@@ -205,3 +205,30 @@ def test_primary_keys_and_parse_failures_match_row_by_row_rules(spark, sf_small)
         ("score_feed", "score", *count(sf.score, lambda v: number(v) is not None)),
         ("score_feed", "played_at", *count(sf.played_at, ts_iso)),
     }
+
+
+def test_rejected_scores_and_orphan_categories_match_row_by_row_rules(spark, sf_small):
+    from collections import Counter
+    survivors = {p[0] for p in clean_players(sf_small) if p[0] is not None}
+    pf = lines(f"{sf_small}/player_feed.parquet", ["player_id"])
+    in_feed = {whole(v) for v in pf.player_id} - {None}
+    in_store = set(pd.read_parquet(f"{sf_small}/player_store.parquet").player_id)
+    df = lines(f"{sf_small}/score_feed.parquet",
+               ["score_id", "player_id", "game", "score", "duration_minutes", "played_at", "platform"])
+    seen, want, orphans = set(), set(), Counter()
+    for r in df.itertuples(index=False):
+        if r.score_id in seen:
+            want.add((r.file_name, r.line_no, r.score_id, r.player_id, "duplicate_id"))
+            continue
+        seen.add(r.score_id)
+        s = number(r.score)
+        if s is None or s <= 0:
+            want.add((r.file_name, r.line_no, r.score_id, r.player_id, "bad_score"))
+            continue
+        pid = whole(r.player_id)
+        if pid not in survivors:
+            want.add((r.file_name, r.line_no, r.score_id, r.player_id, "orphan"))
+            orphans["unreadable" if pid is None else "dropped_in_cleaning" if pid in in_feed
+                    else "stored_only" if pid in in_store else "unknown"] += 1
+    assert {tuple(r) for r in jobs.rejected_scores(spark, sf_small).collect()} == want
+    assert {tuple(r) for r in jobs.orphan_scores(spark, sf_small).collect()} == set(orphans.items())
