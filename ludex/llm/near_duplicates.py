@@ -122,9 +122,10 @@ def similar_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
 
     # rarity of coordinate-value pairs, from a table of counters whose size is fixed
     cells = by_batch(classes.select("signature"), _counted, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-    common = cells.where("n > 2").toPandas()
-    counts = np.zeros(COUNTERS, np.int64)
-    counts[common["cell"].to_numpy(np.int64)] = common["n"].to_numpy(np.int64)
+    usual = classes.count() * COORDINATES // COUNTERS  # a counter far above this holds a common pair
+    common = cells.where(F.col("n") > 2 * usual + 2).toArrow()
+    counts = np.zeros(COUNTERS, np.int32)
+    counts[common["cell"].to_numpy()] = common["n"].to_numpy()
     rarity = docs.sparkSession.sparkContext.broadcast(counts)
     prefix = COORDINATES - matches + 1
 
@@ -167,9 +168,9 @@ def _candidate_sets(texts: DataFrame, lists: DataFrame) -> DataFrame:
     """
     spot = F.pmod(F.xxhash64("node"), F.lit(ID_BITS))
     bits = lists.select(spot.alias("spot")).groupBy(F.floor(F.col("spot") / 32).alias("word")).agg(
-        F.expr("bit_or(shiftleft(1L, cast(spot % 32 as int)))").alias("bits")).toPandas()
+        F.expr("bit_or(shiftleft(1L, cast(spot % 32 as int)))").alias("bits")).toArrow()
     table = np.zeros(ID_BITS // 32, np.uint32)
-    table[bits["word"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64).astype(np.uint32)
+    table[bits["word"].to_numpy()] = bits["bits"].to_numpy().astype(np.uint32)
     wanted = texts.sparkSession.sparkContext.broadcast(np.unpackbits(table.view(np.uint8), bitorder="little").astype(bool))
 
     def built(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
