@@ -8,8 +8,8 @@
 3. Each posting list first links its members with a few leaders, so large groups of copies
    never form all their pairs. Then the lists whose members are still in different components
    yield the remaining pairs between components.
-4. A pair is confirmed when its signatures agree often enough and its full shingle sets are
-   similar enough.
+4. Pairs whose signatures differ in too many coordinates are dropped inside the joins, by two
+   bits kept for each coordinate. The others are confirmed on their full shingle sets.
 """
 
 from __future__ import annotations
@@ -30,8 +30,7 @@ SHINGLE = 5
 COORDINATES = 64
 _RNG = np.random.default_rng(64)
 FACTORS = _RNG.integers(0, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-LEADERS = [0, *_RNG.integers(1, 2**62, 3).tolist()]
-COUNTERS = 1 << 20
+COUNTERS = 1 << 22
 ID_BITS = 1 << 23
 
 
@@ -98,8 +97,14 @@ def least_matches(similarity: float) -> int:
     return max(1, math.floor(COORDINATES * similarity - 5 * math.sqrt(COORDINATES * similarity * (1 - similarity))))
 
 
-def _agreeing(a: str, b: str) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
+def bit_planes(signatures: np.ndarray) -> list[np.ndarray]:
+    """The two lowest bits of each coordinate, each as one 64-bit number for a signature."""
+    return [np.packbits((signatures >> np.uint32(k)) & np.uint32(1), axis=1).view(np.int64).ravel() for k in range(2)]
+
+
+def _may_match(matches: int) -> Column:
+    """Whether rows ``a`` and ``b`` can agree in ``matches`` coordinates: no more than the others differ in a bit."""
+    return F.expr(f"bit_count((a.low ^ b.low) | (a.high ^ b.high)) <= {COORDINATES - matches}")
 
 
 def similar_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -123,35 +128,40 @@ def similar_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     # rarity of coordinate-value pairs, from a table of counters whose size is fixed
     cells = by_batch(classes.select("signature"), _counted, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
     usual = classes.count() * COORDINATES // COUNTERS  # a counter far above this holds a common pair
-    common = cells.where(F.col("n") > 2 * usual + 2).toArrow()
+    common = cells.where(F.col("n") > 2 * usual + 4).toArrow()
     counts = np.zeros(COUNTERS, np.int32)
     counts[common["cell"].to_numpy()] = common["n"].to_numpy()
     rarity = docs.sparkSession.sparkContext.broadcast(counts)
     prefix = COORDINATES - matches + 1
 
     def posted(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        pairs = pairs_of(_signatures(batch["signature"]))
+        signatures = _signatures(batch["signature"])
+        pairs = pairs_of(signatures)
         first = np.lexsort((pairs, rarity.value[pairs % np.uint64(COUNTERS)]), axis=1)[:, :prefix]
         chosen = np.take_along_axis(pairs, first, 1).view(np.int64).ravel()
-        yield pa.RecordBatch.from_arrays([pa.array(chosen), *(pa.array(np.repeat(batch[c].to_numpy(), prefix)) for c in ("node", "n"))], ["pair", "node", "n"])
-
-    postings = by_batch(classes.select("node", "n", "signature"), posted, "pair long, node long, n long")
-    leaders = [F.min(F.col("node").bitwiseXOR(F.lit(x))).bitwiseXOR(F.lit(x)) for x in LEADERS]
-    lists = postings.groupBy("pair").agg(F.count(F.lit(1)).alias("members"), F.array(*leaders).alias("leaders")).where("members > 1")
+        columns = [batch["node"].to_numpy(), batch["n"].to_numpy(), *bit_planes(signatures)]
+        yield pa.RecordBatch.from_arrays([pa.array(chosen), *(pa.array(np.repeat(c, prefix)) for c in columns)], ["pair", "node", "n", "low", "high"])
+
+    postings = by_batch(classes.select("node", "n", "signature"), posted, "pair long, node long, n long, low long, high long")
+    # the smallest node leads every list, and two more that differ from list to list
+    masks = [F.lit(0), F.col("pair"), F.bitwise_not("pair")]
+    leaders = F.array(*[F.min(F.col("node").bitwiseXOR(m)).bitwiseXOR(m) for m in masks])
+    lists = postings.groupBy("pair").agg(F.count(F.lit(1)).alias("members"), leaders.alias("leaders")).where("members > 1").drop("members")
     lists = stored(postings.join(lists, "pair"), "near-lists")
 
-    sets = _candidate_sets(texts, lists)
-    stars = lists.select("node", F.explode("leaders").alias("other"))
-    links = _confirmed(stars, sets, matches, percent)
+    alike = F.expr(f"100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n)") & _may_match(matches)
+    stars = lists.withColumn("leader", F.explode(F.array_distinct("leaders"))).where("node <> leader").drop("pair", "leaders").distinct().alias("a")
+    nodes = lists.select("node", "n", "low", "high").distinct().alias("b")
+    stars = stars.join(nodes, (F.col("a.leader") == F.col("b.node")) & alike)
+    links = _confirmed(stars, texts, percent)
     groups = components(links)
 
     # pairs between components that share a posting list
-    placed = lists.select("pair", "node", "n").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    apart = placed.groupBy("pair").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    placed = lists.drop("leaders").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    apart = placed.groupBy("pair").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
     placed = stored(placed.join(apart.select("pair"), "pair"), "near-apart")
-    a, b = placed.alias("a"), placed.alias("b")
-    rest = a.join(b, F.expr(f"a.pair = b.pair and a.component < b.component and 100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n)"))
-    more = _confirmed(rest.select(F.col("a.node").alias("node"), F.col("b.node").alias("other")), sets, matches, percent)
+    rest = placed.alias("a").join(placed.alias("b"), F.expr("a.pair = b.pair and a.component < b.component") & alike)
+    more = _confirmed(rest, texts, percent)
     if not more.isEmpty():
         groups = components(links.unionByName(more))
 
@@ -161,39 +171,37 @@ def similar_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
         F.coalesce(F.col("component") == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
-def _candidate_sets(texts: DataFrame, lists: DataFrame) -> DataFrame:
-    """Full shingle sets and signatures of the texts that share a posting list with another.
+def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The pairs of nodes ``a.node`` and ``b.node`` whose full sets are similar, as links ``a, b``."""
+    pairs = stored(pairs.select(F.greatest("a.node", "b.node").alias("a"), F.least("a.node", "b.node").alias("b")).distinct(), "near-pairs")
+    sets = _full_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    joined = pairs
+    for side in ("a", "b"):
+        joined = joined.join(sets.select(F.col("node").alias(side), F.col("shingles").alias(f"shingles_{side}")), side)
+    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    union = F.size("shingles_a") + F.size("shingles_b") - common
+    return stored(joined.where(common * 100 >= union * percent).select("a", "b").distinct(), "near-links")
+
+
+def _full_sets(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Full shingle sets of the texts with the given ids.
 
     A bit map of fixed size tells most other texts apart while they are read, so texts are not shuffled.
     """
     spot = F.pmod(F.xxhash64("node"), F.lit(ID_BITS))
-    bits = lists.select(spot.alias("spot")).groupBy(F.floor(F.col("spot") / 32).alias("word")).agg(
+    bits = nodes.select(spot.alias("spot")).groupBy(F.floor(F.col("spot") / 32).alias("word")).agg(
         F.expr("bit_or(shiftleft(1L, cast(spot % 32 as int)))").alias("bits")).toArrow()
     table = np.zeros(ID_BITS // 32, np.uint32)
     table[bits["word"].to_numpy()] = bits["bits"].to_numpy().astype(np.uint32)
-    wanted = texts.sparkSession.sparkContext.broadcast(np.unpackbits(table.view(np.uint8), bitorder="little").astype(bool))
+    wanted = texts.sparkSession.sparkContext.broadcast(table)
 
     def built(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        batch = batch.filter(pa.array(wanted.value[batch["spot"].to_numpy()]))
+        spots = batch["spot"].to_numpy()
+        batch = batch.filter(pa.array((wanted.value[spots // 32] >> (spots % 32).astype(np.uint32)) & np.uint32(1) == 1))
         for part in slices(batch["text"]):
-            sets = list(shingle_sets(part))
             yield pa.RecordBatch.from_arrays([
-                batch["doc_id"][part.first:part.last], pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
-                pa.array([signature(s).view(np.int32) for s in sets], pa.list_(pa.int32())),
-            ], ["node", "shingles", "signature"])
+                batch["doc_id"][part.first:part.last], pa.array([s.view(np.int64) for s in shingle_sets(part)], pa.list_(pa.int64())),
+            ], ["node", "shingles"])
 
     marked = texts.where("doc_id is not null").select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS)).alias("spot"))
-    return stored(by_batch(marked, built, "node long, shingles array<long>, signature array<int>"), "near-sets")
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame, matches: int, percent: int) -> DataFrame:
-    """The pairs ``(node, other)`` that are similar, as links ``a, b``."""
-    pairs = pairs.where("node <> other").select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
-    for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("signature").alias(f"signature_{side}")), side)
-    close = stored(pairs.where(_agreeing("signature_a", "signature_b") >= matches).select("a", "b"), "near-close")
-    for side in ("a", "b"):
-        close = close.join(sets.select(F.col("node").alias(side), F.col("shingles").alias(f"shingles_{side}")), side)
-    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    union = F.size("shingles_a") + F.size("shingles_b") - common
-    return stored(close.where(common * 100 >= union * percent).select("a", "b").distinct(), "near-links")
+    return stored(by_batch(marked, built, "node long, shingles array<long>"), "near-sets")
