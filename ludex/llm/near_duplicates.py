@@ -5,9 +5,10 @@
 2. Similar texts agree in at least ``matches`` of ``COORDINATES`` coordinates. So they share one
    of the ``COORDINATES - matches + 1`` coordinate-value pairs that come first in any common
    order. Texts are posted under those only, rarest pairs first, which skips the long lists.
-3. Each posting list first links its members with a few leaders, so large groups of copies
+3. Each posting list first links its members with a few leaders, one of them the text whose
+   coordinates are the most common: the likely origin of a group of copies. So large groups
    never form all their pairs. Then the lists whose members are still in different components
-   yield the remaining pairs between components.
+   yield the remaining pairs between components, each pair once.
 4. Pairs whose signatures differ in too many coordinates are dropped inside the joins, by two
    bits kept for each coordinate. The others are confirmed on their full shingle sets.
 """
@@ -139,15 +140,16 @@ def similar_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
         pairs = pairs_of(signatures)
         first = np.lexsort((pairs, rarity.value[pairs % np.uint64(COUNTERS)]), axis=1)[:, :prefix]
         chosen = np.take_along_axis(pairs, first, 1).view(np.int64).ravel()
-        columns = [batch["node"].to_numpy(), batch["n"].to_numpy(), *bit_planes(signatures)]
-        yield pa.RecordBatch.from_arrays([pa.array(chosen), *(pa.array(np.repeat(c, prefix)) for c in columns)], ["pair", "node", "n", "low", "high"])
-
-    postings = by_batch(classes.select("node", "n", "signature"), posted, "pair long, node long, n long, low long, high long")
-    # the smallest node leads every list, and two more that differ from list to list
-    masks = [F.lit(0), F.col("pair"), F.bitwise_not("pair")]
-    leaders = F.array(*[F.min(F.col("node").bitwiseXOR(m)).bitwiseXOR(m) for m in masks])
+        central = rarity.value[pairs % np.uint64(COUNTERS)].sum(1, dtype=np.int64)
+        columns = [batch["node"].to_numpy(), batch["n"].to_numpy(), *bit_planes(signatures), central]
+        yield pa.RecordBatch.from_arrays([pa.array(chosen), *(pa.array(np.repeat(c, prefix)) for c in columns)], ["pair", "node", "n", "low", "high", "central"])
+
+    postings = by_batch(classes.select("node", "n", "signature"), posted, "pair long, node long, n long, low long, high long, central long")
+    # a central node, the smallest node, and one that differs from list to list
+    varied = F.min(F.col("node").bitwiseXOR(F.col("pair"))).bitwiseXOR(F.col("pair"))
+    leaders = F.array(F.max_by("node", "central"), F.min("node"), varied)
     lists = postings.groupBy("pair").agg(F.count(F.lit(1)).alias("members"), leaders.alias("leaders")).where("members > 1").drop("members")
-    lists = stored(postings.join(lists, "pair"), "near-lists")
+    lists = stored(postings.drop("central").join(lists, "pair"), "near-lists")
 
     alike = F.expr(f"100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n)") & _may_match(matches)
     stars = lists.withColumn("leader", F.explode(F.array_distinct("leaders"))).where("node <> leader").drop("pair", "leaders").distinct().alias("a")
@@ -160,7 +162,9 @@ def similar_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     placed = lists.drop("leaders").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     apart = placed.groupBy("pair").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
     placed = stored(placed.join(apart.select("pair"), "pair"), "near-apart")
-    rest = placed.alias("a").join(placed.alias("b"), F.expr("a.pair = b.pair and a.component < b.component") & alike)
+    placed = placed.join(placed.groupBy("node").agg(F.collect_set("pair").alias("pairs")), "node")
+    once = F.expr("a.pair = array_min(array_intersect(a.pairs, b.pairs))")  # texts may share several lists
+    rest = placed.alias("a").join(placed.alias("b"), F.expr("a.pair = b.pair and a.component < b.component") & alike & once)
     more = _confirmed(rest, texts, percent)
     if not more.isEmpty():
         groups = components(links.unionByName(more))
