@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 WHITE = r"\t-\r \x85\xa0  -     　"
 SPLIT_LIKE_STR = regex.compile(r"[\x1c-\x1f]")
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 TOKENS = "doc_id long, ids binary, n_tokens long"
 
 
@@ -77,12 +77,16 @@ class WordBpe:
 
     def _fragment(self, symbols: tuple[str, ...]) -> bytes:
         """Merge neighbours by rank until no merge applies."""
-        parts = list(symbols)
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(pair, len(self.ranks)), i) for i, pair in enumerate(zip(parts, parts[1:])))
-            if rank == len(self.ranks):
-                break
+        parts, rank_of, never = list(symbols), self.ranks.get, len(self.ranks)
+        ranks = [rank_of(pair, never) for pair in zip(parts, parts[1:])]
+        while ranks and (least := min(ranks)) < never:
+            at = ranks.index(least)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del ranks[at]
+            if at:
+                ranks[at - 1] = rank_of((parts[at - 1], parts[at]), never)
+            if at < len(ranks):
+                ranks[at] = rank_of((parts[at], parts[at + 1]), never)
         return b"".join(self.vocab[p].to_bytes(4, "little") for p in parts)
 
     def _chunk(self, chunk: str) -> bytes:
