@@ -26,18 +26,18 @@ CANDIDATE_FORMATS = (
 DEFAULT_DATE_FORMAT = "yyyy-MM-dd"
 DEFAULT_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-_Y, _N = r"(\d{4})", r"(\d{1,2})"
+_Y, _N, _T = r"(\d{4})", r"(\d{1,2})", r"(\d{2})"
 
 # For each format: an anchored regular expression and the meaning of its groups
-# (y, M, d, H, m, s).  Two-letter fields take one or two digits.
+# (y, M, d, H, m, s).  Dates alone take one or two digits for month and day; formats with a time take two.
 _LAYOUTS = {
-    "yyyy-MM-dd HH:mm:ss": (rf"^{_Y}-{_N}-{_N} {_N}:{_N}:{_N}$", "yMdHms"),
-    "yyyy-MM-dd'T'HH:mm:ss": (rf"^{_Y}-{_N}-{_N}T{_N}:{_N}:{_N}$", "yMdHms"),
-    "yyyy-MM-dd": (rf"^{_Y}-{_N}-{_N}$", "yMd"),
-    "MM/dd/yyyy HH:mm": (rf"^{_N}/{_N}/{_Y} {_N}:{_N}$", "MdyHm"),
-    "dd/MM/yyyy HH:mm": (rf"^{_N}/{_N}/{_Y} {_N}:{_N}$", "dMyHm"),
-    "MM/dd/yyyy": (rf"^{_N}/{_N}/{_Y}$", "Mdy"),
-    "dd/MM/yyyy": (rf"^{_N}/{_N}/{_Y}$", "dMy"),
+    "yyyy-MM-dd HH:mm:ss": (rf"^{_Y}-{_T}-{_T} {_T}:{_T}:{_T}\z", "yMdHms"),
+    "yyyy-MM-dd'T'HH:mm:ss": (rf"^{_Y}-{_T}-{_T}T{_T}:{_T}:{_T}\z", "yMdHms"),
+    "yyyy-MM-dd": (rf"^{_Y}-{_N}-{_N}\z", "yMd"),
+    "MM/dd/yyyy HH:mm": (rf"^{_T}/{_T}/{_Y} {_T}:{_T}\z", "MdyHm"),
+    "dd/MM/yyyy HH:mm": (rf"^{_T}/{_T}/{_Y} {_T}:{_T}\z", "dMyHm"),
+    "MM/dd/yyyy": (rf"^{_N}/{_N}/{_Y}\z", "Mdy"),
+    "dd/MM/yyyy": (rf"^{_N}/{_N}/{_Y}\z", "dMy"),
 }
 
 

@@ -45,7 +45,9 @@ def parse_whole_id(col: Column | str) -> Column:
     """
     c = _c(col)
     d = F.when(is_plain_number(c), F.btrim(c, F.lit(_BLANKS)).try_cast("decimal(38,18)"))
-    return F.when(d == F.floor(d), d.try_cast("bigint"))
+    # digits that the decimal cannot hold make a fraction too
+    lost = c.rlike(r"\.\d{18}\d*[1-9]") | ((d == 0) & (parse_number(c) != 0))
+    return F.when((d == F.floor(d)) & ~lost, d.try_cast("bigint"))
 
 
 def truncate_toward_zero(col: Column | str) -> Column:

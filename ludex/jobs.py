@@ -232,14 +232,16 @@ def clean_scores(spark: SparkSession, root: str) -> DataFrame:
 @_empty_when_rejected(PLAYER_ROW)
 def conform_players(spark: SparkSession, root: str) -> DataFrame:
     clean = _materialized(spark, cleaning.clean_players(player_lines(spark, root)))
-    conform.require_no_rows(conform.player_violations(clean), "player batch")
+    # over-long text is a matter for the stores, so only loads reject it
+    conform.require_no_rows(conform.player_violations(clean).where("problem <> 'too_long'"), "player batch")
     return conform.conform_players(clean)
 
 
 @_empty_when_rejected(SCORE_ROW)
 def conform_scores(spark: SparkSession, root: str) -> DataFrame:
     clean = _materialized(spark, cleaning.clean_scores(score_lines(spark, root), _survivors(spark, root)))
-    conform.require_no_rows(conform.score_violations(clean), "score batch")
+    # over-long text is a matter for the stores, so only loads reject it
+    conform.require_no_rows(conform.score_violations(clean).where("problem <> 'too_long'"), "score batch")
     return conform.conform_scores(clean)
 
 

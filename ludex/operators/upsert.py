@@ -21,50 +21,24 @@ PLAYER_COLUMNS = ("player_id", "username", "email", "registration_date", "countr
 SCORE_COLUMNS = ("scores_id", "player_id", "game", "score", "duration_minutes", "played_at", "platform")
 SCORE_VALUES = ("game", "score", "duration_minutes", "played_at", "platform")
 
-# Largest batch key set that is broadcast to the store's tasks (about 10 MB of keys).
-BROADCAST_KEYS = 200_000
-
-
-def fits(df: DataFrame, max_rows: int | None) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counts no more than ``max_rows + 1``)."""
-    return max_rows is not None and df.limit(max_rows + 1).count() <= max_rows
-
-
-def upsert_players(target: DataFrame, batch: DataFrame, broadcast_below: int | None = BROADCAST_KEYS) -> DataFrame:
+def upsert_players(target: DataFrame, batch: DataFrame) -> DataFrame:
     """New player store: batch rows replace stored rows of the same id; nothing is deleted."""
     batch = batch.select(*PLAYER_COLUMNS)
-    ids = batch.select("player_id")
-    ids = F.broadcast(ids) if fits(ids, broadcast_below) else ids
-    kept = target.select(*PLAYER_COLUMNS).join(ids, "player_id", "left_anti")
+    kept = target.select(*PLAYER_COLUMNS).join(batch.select("player_id"), "player_id", "left_anti")
     return kept.unionByName(batch)
 
 
-def upsert_scores(target: DataFrame, batch: DataFrame, broadcast_below: int | None = BROADCAST_KEYS) -> DataFrame:
+def upsert_scores(target: DataFrame, batch: DataFrame) -> DataFrame:
     """New score store from ``target`` and a conformed ``batch`` that carries its file position.
 
-    ``batch`` must have ``batch_no, file_name, line_no`` besides the stored columns.
-    A batch with at most ``broadcast_below`` distinct keys (a small incremental
-    load) has its keys broadcast: stored rows it does not touch pass straight
-    through a broadcast anti-join without being shuffled, and only touched keys
-    meet in the merging aggregate.  A larger batch (the size is checked first)
-    merges in one aggregate over store and batch, a single shuffle on the key.
+    ``batch`` must have ``batch_no, file_name, line_no`` besides the stored columns. All rows
+    of one case- and accent-blind key become one row, whatever the size of the batch; stored
+    rows of one key count in the order of their ``scores_id``.
     """
-    keys = batch.select(fold("scores_id").alias("_k")).distinct()
-    if not fits(keys, broadcast_below):
-        return _merge_scores(target, batch)
-    keys = F.broadcast(keys)
-    keyed = target.select(*SCORE_COLUMNS).withColumn("_k", fold("scores_id"))
-    untouched = keyed.join(keys, "_k", "left_anti").drop("_k")
-    touched = keyed.join(keys, "_k", "left_semi").drop("_k")
-    return untouched.unionByName(_merge_scores(touched, batch))
-
-
-def _merge_scores(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge stored rows and batch rows per case- and accent-blind key."""
     stored = target.select(
         *SCORE_COLUMNS,
         F.struct(F.lit(0).alias("src"), F.lit(None).cast("int").alias("b"),
-                 F.lit(None).cast("string").alias("f"), F.lit(None).cast("int").alias("l")).alias("_ord"),
+                 F.col("scores_id").alias("f"), F.lit(None).cast("int").alias("l")).alias("_ord"),
     )
     incoming = batch.select(
         *SCORE_COLUMNS,

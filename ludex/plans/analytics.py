@@ -11,6 +11,8 @@ an ordinary hash aggregate on a plain string.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -240,7 +242,7 @@ def player_clusters(players: DataFrame, scores: DataFrame, k: int = 4, seed: int
     )
 
 
-def linked_accounts(players: DataFrame, checkpoint_every: int = 4, max_rounds: int = 100) -> DataFrame:
+def linked_accounts(players: DataFrame, checkpoint_every: int = 4) -> DataFrame:
     """Players linked through a shared username (exact) or email (ignoring case), transitively.
 
     Connected components by min-label propagation over the player-attribute
@@ -264,7 +266,7 @@ def linked_accounts(players: DataFrame, checkpoint_every: int = 4, max_rounds: i
     shared = attrs.groupBy("attr").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("attr")
     edges = attrs.join(shared, "attr", "left_semi").checkpoint()
     labels = edges.select("player_id").distinct().withColumn("label", F.col("player_id"))
-    for i in range(max_rounds):
+    for i in itertools.count():  # until no label changes, however long the chains
         attr_min = edges.join(labels, "player_id").groupBy("attr").agg(F.min("label").alias("label"))
         new = edges.join(attr_min, "attr").groupBy("player_id").agg(F.min("label").alias("label"))
         if (i + 1) % checkpoint_every == 0:
@@ -348,12 +350,16 @@ def weekly_retention(scores: DataFrame) -> DataFrame:
 
 
 def game_popularity_trend(scores: DataFrame) -> DataFrame:
-    """Sessions per game group and play week, with the week-over-week change."""
+    """Sessions per game group and play week, with the change from the week before.
+
+    A week without sessions counts as 0; the first week of a game has no change.
+    """
     partial = (scores.where(F.col("played_at").isNotNull() & F.col("game").isNotNull())
                .groupBy(_play_week(F.col("played_at")).alias("week"), "game")
                .agg(F.count(F.lit(1)).alias("n")))
     labelled = with_label(partial, "game")
     weekly = labelled.groupBy("game", "week").agg(F.sum("n").cast("bigint").alias("sessions"))
-    prev = Window.partitionBy("game").orderBy("week")
-    return weekly.withColumn(
-        "change", (F.col("sessions") - F.lag("sessions").over(prev)).cast("bigint"))
+    order = Window.partitionBy("game").orderBy("week")
+    last_week, last = F.lag("week").over(order), F.lag("sessions").over(order)
+    before = F.when(last_week == F.date_sub("week", 7), last).when(last_week.isNotNull(), 0)
+    return weekly.withColumn("change", (F.col("sessions") - before).cast("bigint"))

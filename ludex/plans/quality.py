@@ -157,7 +157,7 @@ def duplicate_content_scores(clean_scores_df: DataFrame) -> DataFrame:
     groups = (
         clean_scores_df.select(*content, "score_id")
         .groupBy(*content)
-        .agg(F.count(F.lit(1)).alias("ids"), F.sort_array(F.collect_list("score_id")).alias("score_ids"))
+        .agg(F.count("score_id").alias("ids"), F.sort_array(F.collect_list("score_id")).alias("score_ids"))
         .where(F.col("ids") > 1)
     )
     return groups.select(F.col("score_ids")[0].alias("first_score_id"), F.col("ids").cast("bigint"), "score_ids")

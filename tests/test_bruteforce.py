@@ -43,7 +43,7 @@ def date_ymd(v):
 
 
 def ts_iso(v):
-    m = v and re.fullmatch(r"(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})", v)
+    m = v and re.fullmatch(r"(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})", v)
     if not m:
         return None
     try:

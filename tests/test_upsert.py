@@ -34,12 +34,10 @@ def test_score_keys_ignore_case_and_keep_the_stored_player(spark):
     assert {tuple(r) for r in twice.collect()} == {tuple(r) for r in out.values()}
 
 
-def test_broadcast_and_shuffle_paths_agree(spark):
+def test_stored_spellings_of_one_key_merge_whatever_the_batch(spark):
     t = datetime.datetime(2024, 1, 1, 10, 0)
-    target = spark.createDataFrame([(f"S{i}", i, "g", i, 1, t, "PC") for i in range(50)], S)
-    batch = spark.createDataFrame([(f"s{i}", 100 + i, "h", 2 * i, None, None, None, 1, "f", i)
-                                   for i in range(40, 60)], SB)
-    a = {tuple(r) for r in upsert.upsert_scores(target, batch).collect()}
-    b = {tuple(r) for r in upsert.upsert_scores(target, batch, broadcast_below=None).collect()}
-    c = {tuple(r) for r in upsert.upsert_scores(target, batch, broadcast_below=5).collect()}
-    assert a == b == c and len(a) == 60
+    target = spark.createDataFrame([("a1", 2, "h", 6, 1, t, "PC"), ("A1", 1, "g", 5, 1, t, "PC")], S)
+    for n in (1, 300):
+        batch = spark.createDataFrame([(f"s{i}", i, "h", i, None, None, None, 1, "f", i) for i in range(n)], SB)
+        out = [r for r in upsert.upsert_scores(target, batch).collect() if r.scores_id in ("A1", "a1")]
+        assert [(r.scores_id, r.player_id) for r in out] == [("A1", 1)]
