@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 import json
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import regex
@@ -65,7 +65,7 @@ class WordBpe:
         split = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.split = regex.compile(split.replace(r"[^\s", f"[^{WHITE}"))
         self.white = regex.compile(f"[{WHITE}]+")
-        self.chunks, self.fragments = Memory(self._chunk), Memory(self._fragment)
+        self.chunks, self.words, self.fragments = Memory(self._chunk), Memory(self._word), Memory(self._fragment)
         self.spoken = Memory(self._spoken)
 
     def symbols(self, token: str) -> tuple[str, ...]:
@@ -75,7 +75,7 @@ class WordBpe:
             return (*token[:-1], token[-1] + self.end)
         return tuple(token)
 
-    def _fragment(self, symbols: tuple[str, ...]) -> bytes:
+    def _fragment(self, symbols: Sequence[str]) -> bytes:
         """Merge neighbours by rank until no merge applies."""
         parts, rank_of, never = list(symbols), self.ranks.get, len(self.ranks)
         ranks = [rank_of(pair, never) for pair in zip(parts, parts[1:])]
@@ -89,15 +89,18 @@ class WordBpe:
                 ranks[at] = rank_of((parts[at], parts[at + 1]), never)
         return b"".join(self.vocab[p].to_bytes(4, "little") for p in parts)
 
+    def _word(self, word: str) -> bytes:
+        """Ids of one word, cut at its forced boundaries."""
+        letters = [self.letters[b] for b in word.encode()]
+        letters[-1] += self.end
+        cuts = [i for i, pair in enumerate(zip(letters, letters[1:]), 1) if pair not in self.inside]
+        if not cuts:
+            return self._fragment(letters)
+        return b"".join([self.fragments[tuple(letters[a:b])] for a, b in zip([0, *cuts], [*cuts, len(letters)])])
+
     def _chunk(self, chunk: str) -> bytes:
-        """Ids of a piece without white space: its words are cut at forced boundaries."""
-        out = []
-        for word in self.split.findall(chunk):
-            letters = [self.letters[b] for b in word.encode()]
-            letters[-1] += self.end
-            cuts = [0, *(i for i in range(1, len(letters)) if (letters[i - 1], letters[i]) not in self.inside), len(letters)]
-            out += [self.fragments[tuple(letters[a:b])] for a, b in zip(cuts, cuts[1:])]
-        return b"".join(out)
+        """Ids of a piece without white space."""
+        return b"".join(map(self.words.__getitem__, self.split.findall(chunk)))
 
     def _spoken(self, ids: bytes) -> str:
         return " ".join(self.names[int.from_bytes(ids[i:i + 4], "little")] for i in range(0, len(ids), 4))
