@@ -10,7 +10,8 @@
    never form all their pairs. Then the lists whose members are still in different components
    yield the remaining pairs between components, each pair once.
 4. Pairs whose signatures differ in too many coordinates are dropped inside the joins, by two
-   bits kept for each coordinate. The others are confirmed on their full shingle sets.
+   bits kept for each coordinate. Odd sketches then drop pairs whose sets surely differ in too
+   many shingles. The others are confirmed on their full shingle sets.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ _RNG = np.random.default_rng(64)
 FACTORS = _RNG.integers(0, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 COUNTERS = 1 << 22
 ID_BITS = 1 << 23
+SKETCH_LONGS = 8
 
 
 def shingle_sets(part: Slice) -> Iterator[np.ndarray]:
@@ -61,6 +63,16 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return (least >> np.uint64(32)).astype(np.uint32)
 
 
+def odd_sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each of ``64 * SKETCH_LONGS`` cells, whether an odd number of shingles falls into it.
+
+    Two sketches differ in no more bits than their sets differ in shingles.
+    """
+    cells = 64 * SKETCH_LONGS
+    odd = np.bincount((shingles % np.uint64(cells)).astype(np.int64), minlength=cells) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def pairs_of(signatures: np.ndarray) -> np.ndarray:
     """Coordinate-value pairs of signatures (rows) as one 64-bit number each."""
     return mixed(signatures.astype(np.uint64) | (np.arange(COORDINATES, dtype=np.uint64) << np.uint64(32)))
@@ -81,7 +93,8 @@ def _signed(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([
             batch["doc_id"][part.first:part.last], pa.array([len(s) for s in sets], pa.int64()),
             pa.array(sums, pa.binary()), pa.array([signature(s).tobytes() if len(s) else None for s in sets], pa.binary()),
-        ], ["doc_id", "n_shingles", "set_key", "signature"])
+            pa.array([odd_sketch(s) for s in sets], pa.list_(pa.int64())),
+        ], ["doc_id", "n_shingles", "set_key", "signature", "odd"])
 
 
 def _signatures(column: pa.Array) -> np.ndarray:
@@ -108,6 +121,12 @@ def _may_match(matches: int) -> Column:
     return F.expr(f"bit_count((a.low ^ b.low) | (a.high ^ b.high)) <= {COORDINATES - matches}")
 
 
+def _may_be_similar(percent: int) -> Column:
+    """Whether the sets of rows ``a`` and ``b`` can be similar, by the least number of shingles in which they differ."""
+    differ = " + ".join(f"bit_count(a.odd[{i}] ^ b.odd[{i}])" for i in range(SKETCH_LONGS))
+    return F.expr(f"{100 + percent} * ({differ}) <= {100 - percent} * (a.n + b.n)")
+
+
 def similar_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     """Group texts whose shingle sets are linked by a Jaccard similarity of ``percent`` or more.
 
@@ -121,9 +140,9 @@ def similar_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
         raise ValueError("percent must be from 50 to 100")
     matches = least_matches(percent / 100)
     texts = docs.select("doc_id", "text")
-    signed = stored(by_batch(texts, _signed, "doc_id long, n_shingles long, set_key binary, signature binary"), "near-signatures")
+    signed = stored(by_batch(texts, _signed, "doc_id long, n_shingles long, set_key binary, signature binary, odd array<long>"), "near-signatures")
     classes = signed.where("doc_id is not null and n_shingles > 0").groupBy("set_key").agg(
-        F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"), F.first("signature").alias("signature"))
+        F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"), F.first("signature").alias("signature"), F.first("odd").alias("odd"))
     classes = stored(classes, "near-classes")
 
     # rarity of coordinate-value pairs, from a table of counters whose size is fixed
@@ -162,9 +181,9 @@ def similar_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     placed = lists.drop("leaders").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     apart = placed.groupBy("pair").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
     placed = stored(placed.join(apart.select("pair"), "pair"), "near-apart")
-    placed = placed.join(placed.groupBy("node").agg(F.collect_set("pair").alias("pairs")), "node")
+    placed = placed.join(placed.groupBy("node").agg(F.collect_set("pair").alias("pairs")), "node").join(classes.select("node", "odd"), "node")
     once = F.expr("a.pair = array_min(array_intersect(a.pairs, b.pairs))")  # texts may share several lists
-    rest = placed.alias("a").join(placed.alias("b"), F.expr("a.pair = b.pair and a.component < b.component") & alike & once)
+    rest = placed.alias("a").join(placed.alias("b"), F.expr("a.pair = b.pair and a.component < b.component") & alike & _may_be_similar(percent) & once)
     more = _confirmed(rest, texts, percent)
     if not more.isEmpty():
         groups = components(links.unionByName(more))

@@ -5,10 +5,11 @@ import re
 from collections import Counter
 
 import duckdb
+import numpy as np
 import pytest
 
 from ludex.llm.exact_duplicates import EXACT_GROUPS_SQL, exact_groups
-from ludex.llm.near_duplicates import similar_groups
+from ludex.llm.near_duplicates import odd_sketch, similar_groups
 from ludex.llm.repeats import difference_cover, remove_repeats
 
 SCHEMA = "doc_id long, text string, lang string, source string, node long, bucket string"
@@ -56,6 +57,16 @@ def test_near_duplicates_equal_brute_force(spark, texts):
     assert len(set(label.values())) < len(label) - 10
 
 
+def test_odd_sketches_differ_no_more_than_their_sets():
+    rng = np.random.default_rng(3)
+    for size, change in ((0, 5), (40, 0), (150, 9), (5000, 700)):
+        a = rng.integers(0, 2**63, size, dtype=np.uint64)
+        b = np.unique(np.concatenate([a[change:], rng.integers(0, 2**63, change, dtype=np.uint64)]))
+        bits = sum(int(x).bit_count() for x in (odd_sketch(a) ^ odd_sketch(b)).view(np.uint64))
+        assert bits <= len(np.setxor1d(a, b))
+        assert bits > 0 or not change
+
+
 def test_repeated_strings_equal_brute_force(spark, texts):
     data = {i: (t or "").encode() for i, t in texts}
     seen = Counter(b[k:k + 400] for b in data.values() for k in range(len(b) - 399))
