@@ -155,6 +155,14 @@ def game_popularity_trend(spark: SparkSession, root: str) -> DataFrame:
     return analytics.game_popularity_trend(read_table(spark, root, "score_store"))
 
 
+def player_standings(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.player_standings(read_table(spark, root, "score_store"))
+
+
+def peak_concurrent_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.peak_concurrent_sessions(read_table(spark, root, "score_store"))
+
+
 def linked_accounts(spark: SparkSession, root: str) -> DataFrame:
     return analytics.linked_accounts(read_table(spark, root, "player_store"))
 
@@ -252,11 +260,15 @@ def validate_batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rejected_players(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.rejected_players(player_lines(spark, root)).drop("batch_no")
+    """Player lines that cleaning drops, with the reason, kept in a run folder."""
+    from ludex.sources.stores import written
+    return written(cleaning.rejected_players(player_lines(spark, root)), "rejected-players").drop("batch_no")
 
 
 def rejected_scores(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.rejected_scores(score_lines(spark, root), _survivors(spark, root)).drop("batch_no")
+    """Score lines that cleaning drops, with the reason, kept in a run folder."""
+    from ludex.sources.stores import written
+    return written(cleaning.rejected_scores(score_lines(spark, root), _survivors(spark, root)), "rejected-scores").drop("batch_no")
 
 
 def orphan_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -312,11 +324,11 @@ def _given_stores(root: str):
 
 
 def create_store_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Create both stores in a new run folder, then report their column layout."""
-    from ludex.sources.stores import StoreSet, ensure_store_tables, new_run_folder, store_layout
-    run = new_run_folder(spark, "stores")
-    ensure_store_tables(spark, StoreSet(f"{run}/players", f"{run}/scores"))
-    return store_layout(spark)
+    """Create each store that is missing, leave existing ones as they are, and report their column layout."""
+    from ludex.sources.stores import ensure_store_tables, store_layout
+    stores = _given_stores(root)
+    ensure_store_tables(spark, stores)
+    return store_layout(spark, stores)
 
 
 @_empty_when_rejected(PLAYER_ROW)
@@ -340,13 +352,14 @@ def load_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 @_empty_when_rejected("table_name string, stage string, rows bigint")
-def etl_load(spark: SparkSession, root: str) -> DataFrame:
-    """Whole load run over both feeds; row counts per table and stage."""
-    from ludex.plans.load import counts_frame, run_load
+def etl_load(spark: SparkSession, root: str, drops: str) -> DataFrame:
+    """Whole load run: read the CSV drop folders below ``drops`` and load them into the stores of ``root``.
+
+    Returns row counts per table and stage. New stores, and the lines that cleaning drops, are in the run folder.
+    """
+    from ludex.plans.load import counts_frame, load_drop_folders
     from ludex.sources.stores import new_run_folder
-    outcome = run_load(spark, player_lines(spark, root), score_lines(spark, root), _given_stores(root),
-                       new_run_folder(spark, "etl-load"))
-    return counts_frame(spark, outcome.counts)
+    return counts_frame(spark, load_drop_folders(spark, drops, _given_stores(root), new_run_folder(spark, "etl-load")).counts)
 
 
 @_empty_when_rejected(PLAYER_ROW)

@@ -1,12 +1,9 @@
 """Analytics over the stored players and scores.
 
-Groupings by game, country or platform ignore case and accents.  Where a
-measure cannot be merged from per-spelling partials (windows, quantiles,
-distinct counts, fits), rows are first tagged with their group label through a
-join with the small spelling dictionary of the column
-(:func:`ludex.functions.collation.spelling_labels`); the dictionary has one row
-per distinct spelling, so the join broadcasts it and the aggregate then runs as
-an ordinary hash aggregate on a plain string.
+Groupings by game, country or platform ignore case and accents.  Measures are
+first reduced for each exact spelling, with map-side combine: to the best few rows,
+to moments, to sketches or to distinct pairs.  Only these reduced rows are then
+merged over the spellings of one group, so a popular game never moves whole.
 """
 
 from __future__ import annotations
@@ -16,8 +13,8 @@ import itertools
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ludex.functions.collation import merge_groups, spelling_labels
-from ludex.sources.stores import checkpoint_root
+from ludex.functions.collation import fold, merge_groups, spelling_labels
+from ludex.sources.stores import checkpoint_root, written
 from ludex.plans.measures import exact_sum, mean_half_up
 from ludex.plans.report import scores_with_players
 
@@ -31,16 +28,19 @@ def with_label(df: DataFrame, col: str) -> DataFrame:
 def leaderboard_by_game(scores: DataFrame, players: DataFrame, k: int = 5) -> DataFrame:
     """Top ``k`` joined scores within every game group, ties by ``scores_id``.
 
-    ``row_number() <= k`` lets Spark limit each group map-side before the
+    ``row_number() <= k`` lets Spark limit each spelling map-side before the
     shuffle, so a popular game sends no more than ``k`` rows per task.
     """
     joined = scores_with_players(
         scores.where(F.col("game").isNotNull()).select("scores_id", "player_id", "game", "score"), players
     )
-    labelled = with_label(joined, "game")
-    order = Window.partitionBy("game").orderBy(F.col("score").desc(), F.col("scores_id").asc())
+    best = (F.col("score").desc(), F.col("scores_id").asc())
+    few = joined.withColumn("rank", F.row_number().over(Window.partitionBy("game").orderBy(*best))).where(F.col("rank") <= k)
+    group = Window.partitionBy("_k")
     return (
-        labelled.withColumn("rank", F.row_number().over(order))
+        few.withColumn("_k", fold("game"))
+        .withColumn("game", F.min("game").over(group))
+        .withColumn("rank", F.row_number().over(group.orderBy(*best)))
         .where(F.col("rank") <= k)
         .select("game", F.col("rank").cast("int"), "scores_id", "username", "score")
     )
@@ -107,12 +107,13 @@ def registrations_by_month(players: DataFrame) -> DataFrame:
 def most_active_players(scores: DataFrame, players: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` players with the most stored sessions, ties by id, with their names.
 
-    Counts are combined map-side, so the heavy account is summed in pieces; the
-    join with players sees only the ``k`` winners.
+    Counts are combined map-side, so the heavy account is summed in pieces. Players are
+    reduced to the ``k`` winners before names are attached.
     """
     counts = scores.groupBy("player_id").agg(F.count(F.lit(1)).alias("sessions"))
     top = counts.orderBy(F.col("sessions").desc(), F.col("player_id").asc()).limit(k)
-    named = F.broadcast(top).join(players.select("player_id", "username"), "player_id", "left")
+    names = players.select("player_id", "username").join(F.broadcast(top.select("player_id")), "player_id", "left_semi")
+    named = top.join(F.broadcast(names), "player_id", "left")
     order = Window.orderBy(F.col("sessions").desc(), F.col("player_id").asc())
     return named.select(
         F.row_number().over(order).cast("int").alias("rank"),
@@ -121,40 +122,55 @@ def most_active_players(scores: DataFrame, players: DataFrame, k: int = 10) -> D
 
 
 def score_duration_fit(scores: DataFrame) -> DataFrame:
-    """Per game group, the least-squares line ``score = intercept + slope * duration``."""
+    """Per game group, the least-squares line ``score = intercept + slope * duration``.
+
+    Each spelling is reduced to its moments around its own means; these are then
+    moved to the means of the group and added up.
+    """
     rows = scores.where(F.col("game").isNotNull() & F.col("duration_minutes").isNotNull())
-    labelled = with_label(rows.select("game", "score", "duration_minutes"), "game")
     y, x = F.col("score").cast("double"), F.col("duration_minutes").cast("double")
-    fit = labelled.groupBy("game").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.regr_slope(y, x).alias("slope"),
-        F.regr_intercept(y, x).alias("intercept"),
-        F.corr(y, x).alias("r"),
-        (F.min(x) == F.max(x)).alias("flat_x"),
-        (F.min(y) == F.max(y)).alias("flat_y"),
-    )
+    parts = rows.groupBy("game").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(x).alias("x"), F.avg(y).alias("y"),
+        F.regr_sxx(y, x).alias("xx"), F.regr_syy(y, x).alias("yy"), F.regr_sxy(y, x).alias("xy"),
+        F.min(x).alias("x0"), F.max(x).alias("x1"), F.min(y).alias("y0"), F.max(y).alias("y1"),
+    ).withColumn("_k", fold("game"))
+    group = Window.partitionBy("_k")
+    for c in "xy":
+        parts = parts.withColumn(f"m{c}", F.sum(F.col("n") * F.col(c)).over(group) / F.sum("n").over(group))
+    dx, dy = F.col("x") - F.col("mx"), F.col("y") - F.col("my")
+    fit = parts.groupBy("_k", "mx", "my").agg(
+        F.min("game").alias("game"), F.sum("n").cast("bigint").alias("rows"),
+        F.sum(F.col("xx") + F.col("n") * dx * dx).alias("xx"),
+        F.sum(F.col("yy") + F.col("n") * dy * dy).alias("yy"),
+        F.sum(F.col("xy") + F.col("n") * dx * dy).alias("xy"),
+        (F.min("x0") < F.max("x1")).alias("x_varies"), (F.min("y0") < F.max("y1")).alias("y_varies"),
+    ).withColumn("slope", F.when(F.col("x_varies"), F.try_divide("xy", "xx")))
     return fit.select(
-        "game",
-        F.col("rows").cast("bigint"),
-        F.when(~F.col("flat_x"), F.col("intercept")).alias("intercept"),
-        F.when(~F.col("flat_x"), F.col("slope")).alias("slope"),
-        F.when(~F.col("flat_x") & ~F.col("flat_y"), F.col("r") * F.col("r")).alias("r2"),
+        "game", "rows", (F.col("my") - F.col("slope") * F.col("mx")).alias("intercept"), "slope",
+        F.when(F.col("y_varies"), F.col("slope") * F.try_divide("xy", "yy")).alias("r2"),
     )
 
 
 def score_outliers(scores: DataFrame, min_rows: int = 30, sigmas: float = 3.0) -> DataFrame:
-    """Scores more than ``sigmas`` population standard deviations above their game's mean."""
-    labelled = with_label(scores.select("scores_id", "player_id", "game", "score"), "game")
-    stats = (
-        labelled.groupBy("game")
-        .agg(F.count(F.lit(1)).alias("n"), F.avg(F.col("score").cast("double")).alias("m"),
-             F.stddev_pop(F.col("score").cast("double")).alias("s"))
-        .where((F.col("n") >= min_rows) & (F.col("s") > 0))
-    )
+    """Scores more than ``sigmas`` population standard deviations above their game's mean.
+
+    Means and deviations have one row for each spelling. They are written and read back, so
+    that Spark knows their size and can broadcast them instead of moving all scores.
+    """
+    score = F.col("score").cast("double")
+    parts = scores.where(F.col("game").isNotNull()).groupBy("game").agg(
+        F.count("score").alias("n"), F.avg(score).alias("mean"), F.var_pop(score).alias("var"))
+    group = Window.partitionBy(fold("game"))
+    parts = parts.withColumn("rows", F.sum("n").over(group)).withColumn("m", F.sum(F.col("n") * F.col("mean")).over(group) / F.col("rows"))
+    off = F.col("mean") - F.col("m")
+    limits = parts.select(
+        "game", F.min("game").over(group).alias("label"), "rows", "m",
+        F.sqrt(F.sum(F.col("n") * (F.col("var") + off * off)).over(group) / F.col("rows")).alias("s"),
+    ).where((F.col("rows") >= min_rows) & (F.col("s") > 0))
     return (
-        labelled.join(stats, "game")
+        scores.select("scores_id", "player_id", "game", "score").join(written(limits, "score-limits"), "game")
         .where(F.col("score") > F.col("m") + F.lit(sigmas) * F.col("s"))
-        .select("scores_id", "player_id", "game", "score",
+        .select("scores_id", "player_id", F.col("label").alias("game"), "score",
                 ((F.col("score") - F.col("m")) / F.col("s")).alias("z"))
     )
 
@@ -166,14 +182,13 @@ def approx_distinct(df: DataFrame, group: str, value: str, rsd: float = 0.01,
     Large groups use a HyperLogLog++ sketch (relative standard error ``rsd``),
     merged map-side, so no task ever holds a group's distinct values.  Groups
     whose estimate is under ``exact_below`` are small by construction and are
-    counted exactly in a second, semi-joined pass.
+    counted exactly in a second pass over the distinct pairs.
     """
     rows = df.where(F.col(group).isNotNull()).select(group, value)
     est = rows.groupBy(group).agg(F.approx_count_distinct(value, rsd).alias("est"))
     small = est.where(F.col("est") < exact_below).select(group)
     exact = (
-        rows.join(small, group, "left_semi").where(F.col(value).isNotNull())
-        .distinct()
+        rows.where(F.col(value).isNotNull()).distinct().join(small, group)
         .groupBy(group).agg(F.count(F.lit(1)).alias("exact"))
     )
     return est.join(exact, group, "left").select(
@@ -183,7 +198,7 @@ def approx_distinct(df: DataFrame, group: str, value: str, rsd: float = 0.01,
 
 def approx_players_per_game(scores: DataFrame) -> DataFrame:
     """Estimated distinct players per game group."""
-    labelled = with_label(scores.select("game", "player_id"), "game")
+    labelled = with_label(scores.where(F.col("game").isNotNull()).select("game", "player_id").distinct(), "game")
     return approx_distinct(labelled, "game", "player_id")
 
 
@@ -195,23 +210,58 @@ def approx_daily_active_players(scores: DataFrame) -> DataFrame:
     return approx_distinct(days, "day", "player_id")
 
 
-def approx_score_quantiles(scores: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_score_quantiles(scores: DataFrame, k: int = 2000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of score per game group.
 
-    ``percentile_approx`` keeps a mergeable quantile summary per group, with rank
-    error about ``1 / accuracy`` of the group size.
+    Every spelling is reduced to a KLL sketch, and the sketches of a group are merged. With
+    ``k`` of 2000 ranks are within about 0.2 % of the group's size.
     """
-    labelled = with_label(scores.select("game", "score"), "game")
-    q = labelled.groupBy("game").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.percentile_approx("score", [0.5, 0.9, 0.99], accuracy).alias("q"),
-    )
-    return q.select(
-        "game", F.col("rows").cast("bigint"),
-        F.col("q")[0].cast("int").alias("p50"),
-        F.col("q")[1].cast("int").alias("p90"),
-        F.col("q")[2].cast("int").alias("p99"),
-    )
+    parts = scores.where(F.col("game").isNotNull()).groupBy("game").agg(
+        F.count(F.lit(1)).alias("n"), F.kll_sketch_agg_bigint(F.col("score").cast("bigint"), k).alias("sketch"))
+    merged = parts.groupBy(fold("game").alias("_k")).agg(
+        F.min("game").alias("game"), F.sum("n").cast("bigint").alias("rows"), F.kll_merge_agg_bigint("sketch", k).alias("sketch"))
+    return merged.select("game", "rows", *[
+        F.kll_sketch_get_quantile_bigint("sketch", F.lit(q)).cast("int").alias(name)
+        for name, q in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99))])
+
+
+def player_standings(scores: DataFrame) -> DataFrame:
+    """Place of every player in every game group by best score; equal scores share a place.
+
+    Places come from the number of players at each distinct best score, so that a
+    popular game's players are never ranked row by row in one task.
+    """
+    rows = scores.where(F.col("game").isNotNull()).groupBy("game", "player_id").agg(F.max("score").alias("best_score"))
+    best = with_label(rows, "game").groupBy("game", "player_id").agg(F.max("best_score").alias("best_score"))
+    levels = best.groupBy("game", "best_score").agg(F.count(F.lit(1)).alias("n"))
+    game = Window.partitionBy("game")
+    higher = game.orderBy(F.col("best_score").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    levels = levels.select("game", "best_score", (F.coalesce(F.sum("n").over(higher), F.lit(0)) + 1).alias("place"), F.sum("n").over(game).alias("players"))
+    return best.join(levels, ["game", "best_score"]).select("game", "player_id", "best_score", "place", "players")
+
+
+def peak_concurrent_sessions(scores: DataFrame) -> DataFrame:
+    """Per game group and day, the most sessions running at one moment and when that was first so.
+
+    A session runs from ``played_at`` until ``duration_minutes`` later, that moment excluded, and
+    counts on every day it touches. Starts and ends are added up for each second before
+    they are put in order, so a day has a bounded number of moments however popular the game.
+    """
+    minutes = F.make_dt_interval(mins=F.col("duration_minutes"))
+    runs = scores.where("game is not null and played_at is not null and duration_minutes > 0").select(
+        "game", F.col("played_at").alias("start"), (F.col("played_at") + minutes).alias("end"))
+    last_day = F.to_date(F.col("end") - F.expr("interval 1 microsecond"))
+    days = runs.withColumn("day", F.explode(F.sequence(F.to_date("start"), last_day, F.expr("interval 1 day"))))
+    begins = F.greatest("start", F.col("day").cast("timestamp_ntz"))
+    moments = days.select("game", "day", F.explode(F.array(
+        F.struct(begins.alias("moment"), F.lit(1).alias("step")),
+        F.struct(F.col("end").alias("moment"), F.lit(-1).alias("step")))).alias("m")).select("game", "day", "m.*")
+    steps = moments.where(F.to_date("moment") == F.col("day")).groupBy("game", "day", "moment").agg(F.sum("step").alias("step"))
+    steps = with_label(steps, "game").groupBy("game", "day", "moment").agg(F.sum("step").alias("step"))
+    running = F.sum("step").over(Window.partitionBy("game", "day").orderBy("moment"))
+    return steps.withColumn("running", running).groupBy("game", "day").agg(
+        F.max("running").alias("peak_sessions"),
+        F.min_by("moment", F.struct(-F.col("running"), "moment")).alias("reached_at"))
 
 
 def player_clusters(players: DataFrame, scores: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:

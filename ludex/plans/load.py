@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.operators import cleaning, conform, upsert
-from ludex.sources.feeds import distinct_lines
+from ludex.sources.csv_drops import read_drop_folder
+from ludex.sources.feeds import PLAYER_FIELDS, SCORE_FIELDS, distinct_lines
 from ludex.sources.stores import (
     PLAYER_SCHEMA,
     SCORE_SCHEMA,
@@ -63,11 +64,12 @@ def stage_batch(spark: SparkSession, player_lines: DataFrame, score_lines: DataF
 
 def run_load(spark: SparkSession, player_lines: DataFrame, score_lines: DataFrame,
              current: StoreSet, out: str, load_players: bool = True, load_scores: bool = True,
-             count_lines: bool = True, mark: bool = True) -> LoadOutcome:
+             count_lines: bool = True, mark: bool = True, quarantine: bool = False) -> LoadOutcome:
     """One all-or-nothing load of a batch of lines into new stores under ``out``.
 
     ``count_lines`` adds the per-stage row counts (two extra passes); ``mark``
-    writes the run's own commit marker (replays record commits themselves).
+    writes the run's own commit marker (replays record commits themselves);
+    ``quarantine`` keeps the lines that cleaning drops under ``out/rejected``.
 
     Raises :class:`ludex.operators.conform.BatchRejected` before any store write
     when the batch has a violation.  Stores not loaded are carried over by path.
@@ -102,11 +104,29 @@ def run_load(spark: SparkSession, player_lines: DataFrame, score_lines: DataFram
         new_scores = upsert.upsert_scores(target, conform.conform_scores(staged_s, keep_position=True))
         scores_path = f"{out}/scores"
         new_scores.write.mode("overwrite").parquet(scores_path)
+    if quarantine:
+        cleaning.rejected_players(player_lines).write.parquet(f"{out}/rejected/players")
+        if load_scores:
+            dropped = cleaning.rejected_scores(score_lines, cleaning.surviving_ids(staged_p))
+            dropped.write.parquet(f"{out}/rejected/scores")
     if mark:
         write_marker(spark, f"{out}/_committed", players=players_path, scores=scores_path)
     return LoadOutcome(StoreSet(players_path, scores_path), tuple(counts))
 
 
+def load_drop_folders(spark: SparkSession, drops: str, current: StoreSet, out: str) -> LoadOutcome:
+    """Load the CSV files below ``drops`` (folders ``players`` and ``scores``) into new stores under ``out``.
+
+    The lines are written once as a table, so that the files are parsed only once. Lines that
+    cleaning drops are kept under ``out/rejected``.
+    """
+    feeds = []
+    for name, fields in (("players", PLAYER_FIELDS), ("scores", SCORE_FIELDS)):
+        read_drop_folder(spark, drops, name, fields).write.parquet(f"{out}/_lines/{name}")
+        feeds.append(spark.read.parquet(f"{out}/_lines/{name}"))
+    return run_load(spark, *feeds, current, out, quarantine=True)
+
+
 def committed_drops(spark: SparkSession, run: str) -> dict[int, StoreSet]:
     """Drops of a replay whose two stores were both committed, by drop number."""
     markers = read_markers(spark, f"{run}/commits")

@@ -45,16 +45,14 @@ def join_scores_players(scores: DataFrame, players: DataFrame) -> DataFrame:
 def top_scores(scores: DataFrame, players: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` best joined scores, ties by ``scores_id``, ranked from 1.
 
-    The limit runs before the ranking window, so the window sees only ``k`` rows.
+    Only the ``k`` best of each player can be among them, so the others never reach the join.
     """
-    best = (
-        scores_with_players(scores.select("scores_id", "player_id", "game", "score"), players)
-        .orderBy(F.col("score").desc(), F.col("scores_id").asc())
-        .limit(k)
-    )
-    order = Window.orderBy(F.col("score").desc(), F.col("scores_id").asc())
-    return best.select(
-        F.row_number().over(order).cast("int").alias("rank"),
+    best = (F.col("score").desc(), F.col("scores_id").asc())
+    own = F.row_number().over(Window.partitionBy("player_id").orderBy(*best))
+    few = scores.select("scores_id", "player_id", "game", "score").withColumn("_own", own).where(F.col("_own") <= k)
+    top = scores_with_players(few, players).orderBy(*best).limit(k)
+    return top.select(
+        F.row_number().over(Window.orderBy(*best)).cast("int").alias("rank"),
         "scores_id", "username", "game", "score",
     )
 

@@ -66,6 +66,13 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/ludex-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh run folder and return it read back, so that its size is known."""
+    path = new_run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a readable parquet table."""
     try:
@@ -94,11 +101,11 @@ def ensure_store_tables(spark: SparkSession, stores: StoreSet) -> list[str]:
     return created
 
 
-def store_layout(spark: SparkSession) -> DataFrame:
-    """``table_name, column_name, position, data_type, max_chars, is_key, nullable`` of both stores."""
+def store_layout(spark: SparkSession, stores: StoreSet) -> DataFrame:
+    """``table_name, column_name, position, data_type, max_chars, is_key, nullable`` of both stores, as stored."""
     rows = []
-    for name, schema, key, limits in STORE_TABLES:
-        for i, f in enumerate(schema.fields, start=1):
+    for (name, _, key, limits), path in zip(STORE_TABLES, (stores.players, stores.scores)):
+        for i, f in enumerate(spark.read.parquet(path).schema.fields, start=1):
             rows.append((name, f.name, i, f.dataType.simpleString(), limits.get(f.name),
                          f.name == key, f.name != key))
     return spark.createDataFrame(
