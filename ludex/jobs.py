@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.operators import cleaning, conform
-from ludex.plans import analytics, quality, report
+from ludex.plans import analytics, history, quality, report
 from ludex.sources.feeds import distinct_lines, player_lines, read_table, score_lines
 
 # Generation time printed by report jobs that are run without one.
@@ -276,6 +276,12 @@ def orphan_scores(spark: SparkSession, root: str) -> DataFrame:
                                  read_table(spark, root, "player_store"))
 
 
+def recover_orphan_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Scores dropped for want of a player that do belong to a known one, ready to be loaded for that player."""
+    return history.recovered_orphans(score_lines(spark, root), player_lines(spark, root),
+                                     read_table(spark, root, "player_store"))
+
+
 # ---- data quality ----------------------------------------------------------------------------
 
 def check_primary_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -433,3 +439,36 @@ def replay_batches(spark: SparkSession, root: str) -> DataFrame:
     stores, _ = replay_drops(spark, player_lines(spark, root), score_lines(spark, root), _given_stores(root),
                              new_run_folder(spark, "replay"))
     return read_store(spark, stores.scores, SCORE_SCHEMA)
+
+
+def player_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each stored player over the weekly drops that :func:`replay_batches` commits."""
+    by = history.DROP
+    clean_p = _materialized(spark, cleaning.clean_players(player_lines(spark, root), by))
+    clean_s = cleaning.clean_scores(score_lines(spark, root), cleaning.surviving_ids(clean_p, by), by)
+    return history.player_versions(read_table(spark, root, "player_store"), clean_p,
+                                   history.first_rejected_drop(clean_p, clean_s))
+
+
+@_empty_when_rejected("table_name string, key_value string, column_name string, change string, old_value string, "
+                      "new_value string")
+def store_history(spark: SparkSession, root: str) -> DataFrame:
+    """Audit trail of one load of both feeds: each value that it changed, kept in the run folder beside the new stores."""
+    from ludex.plans.load import run_load
+    from ludex.sources.stores import new_run_folder
+    run = new_run_folder(spark, "store-history")
+    run_load(spark, player_lines(spark, root), score_lines(spark, root), _given_stores(root), run,
+             count_lines=False, history=True)
+    return spark.read.parquet(f"{run}/history")
+
+
+@_empty_when_rejected("statement_no bigint, statement string")
+def mysql_load_script(spark: SparkSession, root: str) -> DataFrame:
+    """Both feeds as a script of upserts for a MySQL database, written to a new run folder."""
+    from ludex.sources.sql_script import upsert_script
+    from ludex.sources.stores import new_run_folder
+    clean_p = _materialized(spark, cleaning.clean_players(player_lines(spark, root)))
+    clean_s = _materialized(spark, cleaning.clean_scores(score_lines(spark, root), cleaning.surviving_ids(clean_p)))
+    conform.require_no_rows(conform.player_violations(clean_p).unionByName(conform.score_violations(clean_s)), "batch rejected")
+    return upsert_script(conform.conform_players(clean_p, keep_position=True),
+                         conform.conform_scores(clean_s, keep_position=True), new_run_folder(spark, "mysql-script"))

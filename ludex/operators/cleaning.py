@@ -9,11 +9,15 @@ the play time with the column's inferred format, parse the score, keep strictly
 positive scores of players that survived this batch's player cleaning.
 
 Every step keeps the line position (``batch_no, file_name, line_no``) so later
-steps can order rows and report them.
+steps can order rows and report them. With ``by`` the values of those columns are
+batches of their own, cleaned side by side: ``by=("batch_no",)`` cleans every weekly
+drop as if it came alone, in one plan.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,48 +38,49 @@ def with_player_key(lines: DataFrame) -> DataFrame:
     return lines.withColumn("pid", parse_whole_id("player_id"))
 
 
-def dedup_players_by_id(lines: DataFrame) -> DataFrame:
+def dedup_players_by_id(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """First line per numeric player id in file order (all null ids are one key)."""
-    return keep_first(with_player_key(lines), "pid")
+    return keep_first(with_player_key(lines), *by, "pid")
 
 
-def dedup_players_by_username(kept_by_id: DataFrame) -> DataFrame:
+def dedup_players_by_username(kept_by_id: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """First line per stripped username, compared exactly (null is one name)."""
-    return keep_first(kept_by_id.withColumn("uname", strip_white("username")), "uname")
+    return keep_first(kept_by_id.withColumn("uname", strip_white("username")), *by, "uname")
 
 
-def dedup_scores_by_id(lines: DataFrame) -> DataFrame:
+def dedup_scores_by_id(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """First line per exact score id in file order (all null ids are one key)."""
-    return keep_first(lines, "score_id")
+    return keep_first(lines, *by, "score_id")
 
 
-def inferred_format(kept: DataFrame, column: str, default: str) -> DataFrame:
+def inferred_format(kept: DataFrame, column: str, default: str, by: Sequence[str] = ()) -> DataFrame:
     """One row ``(sample, fmt)``: the column's first non-null value in file order and its format.
 
-    The result has exactly one row, so joining it to a table is a broadcast of a
-    single row.
+    The result has exactly one row (for each batch of ``by``), so joining it to a table
+    is a broadcast of a few values.
     """
     return (
         kept.where(F.col(column).isNotNull())
-        .agg(F.min_by(F.col(column), file_order()).alias("sample"))
-        .select("sample", format_of_sample(F.col("sample"), default).alias("fmt"))
+        .groupBy(*by).agg(F.min_by(F.col(column), file_order()).alias("sample"))
+        .select(*by, "sample", format_of_sample(F.col("sample"), default).alias("fmt"))
     )
 
 
-def with_format(df: DataFrame, fmt: DataFrame, name: str) -> DataFrame:
-    """Attach the one-row format table to every row as column ``name``."""
-    return df.crossJoin(F.broadcast(fmt.select(F.col("fmt").alias(name))))
+def with_format(df: DataFrame, fmt: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
+    """Attach the format table to every row (of the same batch) as column ``name``."""
+    fmt = F.broadcast(fmt.select(*by, F.col("fmt").alias(name)))
+    return df.join(fmt, list(by), "left") if by else df.crossJoin(fmt)
 
 
-def clean_players(lines: DataFrame) -> DataFrame:
+def clean_players(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Clean a batch of player lines.
 
     Returns ``player_id bigint, username, email, registration_date date, country,
     level`` (level still text) plus the line position.
     """
-    kept = dedup_players_by_id(lines)
-    fmt = inferred_format(kept, "registration_date", DEFAULT_DATE_FORMAT)
-    named = with_format(dedup_players_by_username(kept), fmt, "_fmt")
+    kept = dedup_players_by_id(lines, by)
+    fmt = inferred_format(kept, "registration_date", DEFAULT_DATE_FORMAT, by)
+    named = with_format(dedup_players_by_username(kept, by), fmt, "_fmt", by)
     return named.select(
         *POSITION,
         F.col("pid").alias("player_id"),
@@ -87,14 +92,14 @@ def clean_players(lines: DataFrame) -> DataFrame:
     )
 
 
-def parsed_scores(lines: DataFrame) -> DataFrame:
+def parsed_scores(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Score lines kept by id dedup, with ``played_at``, ``score`` and ``pid`` parsed.
 
     Adds ``played_at_raw`` and ``score_raw`` (the text) beside the parsed values.
     """
-    kept = dedup_scores_by_id(lines)
-    fmt = inferred_format(kept, "played_at", DEFAULT_TIMESTAMP_FORMAT)
-    return with_format(kept, fmt, "_fmt").select(
+    kept = dedup_scores_by_id(lines, by)
+    fmt = inferred_format(kept, "played_at", DEFAULT_TIMESTAMP_FORMAT, by)
+    return with_format(kept, fmt, "_fmt", by).select(
         *POSITION,
         "score_id",
         F.col("player_id").alias("player_id_raw"),
@@ -109,19 +114,19 @@ def parsed_scores(lines: DataFrame) -> DataFrame:
     )
 
 
-def surviving_ids(clean_players_df: DataFrame) -> DataFrame:
-    """``pid``: ids of the players that survived cleaning (unique, never null)."""
-    return clean_players_df.where(F.col("player_id").isNotNull()).select(F.col("player_id").alias("pid"))
+def surviving_ids(clean_players_df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``pid``: ids of the players that survived cleaning (unique in a batch, never null)."""
+    return clean_players_df.where(F.col("player_id").isNotNull()).select(*by, F.col("player_id").alias("pid"))
 
 
-def clean_scores(lines: DataFrame, survivors: DataFrame) -> DataFrame:
-    """Clean a batch of score lines against the ids in ``survivors`` (column ``pid``).
+def clean_scores(lines: DataFrame, survivors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Clean a batch of score lines against the ids in ``survivors`` (column ``pid``, and those of ``by``).
 
     Returns ``score_id, player_id bigint, game, score double, duration_minutes
     (text), played_at timestamp_ntz, platform`` plus the line position.
     """
-    valid = parsed_scores(lines).where(F.col("score") > 0)
-    kept = valid.join(survivors, "pid", "left_semi")
+    valid = parsed_scores(lines, by).where(F.col("score") > 0)
+    kept = valid.join(survivors, [*by, "pid"], "left_semi")
     return kept.select(
         *POSITION,
         "score_id",

@@ -9,24 +9,17 @@ missing ids) costs no more than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludex.sources.feeds import file_order
 
 
-def keep_first(df: DataFrame, key: str, order: Column | None = None) -> DataFrame:
-    """One row per value of column ``key`` (null is one key): the first by ``order``."""
-    order = file_order() if order is None else order
+def keep_first(df: DataFrame, *keys: str) -> DataFrame:
+    """One row per value of the columns ``keys`` (null is one value): the first in file order."""
     cols = [F.col(c) for c in df.columns]
     return (
-        df.groupBy(key)
-        .agg(F.min_by(F.struct(*cols), order).alias("_first"))
+        df.groupBy(*keys)
+        .agg(F.min_by(F.struct(*cols), file_order()).alias("_first"))
         .select("_first.*")
     )
-
-
-def first_positions(df: DataFrame, key: str, order: Column | None = None) -> DataFrame:
-    """``(key, _first_ord)``: the order key of the first row per key."""
-    order = file_order() if order is None else order
-    return df.groupBy(key).agg(F.min(order).alias("_first_ord"))

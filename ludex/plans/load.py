@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.operators import cleaning, conform, upsert
+from ludex.plans.history import store_changes
 from ludex.sources.csv_drops import read_drop_folder
 from ludex.sources.feeds import PLAYER_FIELDS, SCORE_FIELDS, distinct_lines
 from ludex.sources.stores import (
@@ -64,12 +65,15 @@ def stage_batch(spark: SparkSession, player_lines: DataFrame, score_lines: DataF
 
 def run_load(spark: SparkSession, player_lines: DataFrame, score_lines: DataFrame,
              current: StoreSet, out: str, load_players: bool = True, load_scores: bool = True,
-             count_lines: bool = True, mark: bool = True, quarantine: bool = False) -> LoadOutcome:
+             count_lines: bool = True, mark: bool = True, quarantine: bool = False,
+             history: bool = False) -> LoadOutcome:
     """One all-or-nothing load of a batch of lines into new stores under ``out``.
 
     ``count_lines`` adds the per-stage row counts (two extra passes); ``mark``
     writes the run's own commit marker (replays record commits themselves);
-    ``quarantine`` keeps the lines that cleaning drops under ``out/rejected``.
+    ``quarantine`` keeps the lines that cleaning drops under ``out/rejected``;
+    ``history`` keeps every changed value under ``out/history``, published by the
+    same marker as the stores.
 
     Raises :class:`ludex.operators.conform.BatchRejected` before any store write
     when the batch has a violation.  Stores not loaded are carried over by path.
@@ -109,6 +113,11 @@ def run_load(spark: SparkSession, player_lines: DataFrame, score_lines: DataFram
         if load_scores:
             dropped = cleaning.rejected_scores(score_lines, cleaning.surviving_ids(staged_p))
             dropped.write.parquet(f"{out}/rejected/scores")
+    if history:
+        changes = store_changes(*(read_store(spark, path, PLAYER_SCHEMA) for path in (current.players, players_path)), "players")
+        changes = changes.unionByName(
+            store_changes(*(read_store(spark, path, SCORE_SCHEMA) for path in (current.scores, scores_path)), "scores"))
+        changes.write.parquet(f"{out}/history")
     if mark:
         write_marker(spark, f"{out}/_committed", players=players_path, scores=scores_path)
     return LoadOutcome(StoreSet(players_path, scores_path), tuple(counts))
