@@ -127,7 +127,7 @@ def _may_be_similar(percent: int) -> Column:
     return F.expr(f"{100 + percent} * ({differ}) <= {100 - percent} * (a.n + b.n)")
 
 
-def similar_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
+def similar_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Group texts whose shingle sets are linked by a Jaccard similarity of ``percent`` or more.
 
     Reads ``doc_id`` and ``text`` of ``docs`` and returns for each row ``doc_id``, ``n_shingles``

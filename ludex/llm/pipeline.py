@@ -31,8 +31,8 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of similar texts."""
-    return _with(docs, near_duplicates.similar_groups(docs).where("kept"))
+    """Keep one document of each group of texts whose shingles are similar by 80 % or more."""
+    return _with(docs, near_duplicates.similar_groups(docs, percent=80).where("kept"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -37,7 +37,8 @@ def texts():
     return [(i * 3 + 1, t) for i, t in enumerate(out)]
 
 
-def test_near_duplicates_equal_brute_force(spark, texts):
+@pytest.mark.parametrize("percent", (80, 85))
+def test_near_duplicates_equal_brute_force(spark, texts, percent):
     lower = {ord(c): c.lower() for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
     sets, label = {}, {}
     for i, t in texts:
@@ -50,9 +51,9 @@ def test_near_duplicates_equal_brute_force(spark, texts):
         for a in sets:
             for b in sets:
                 same = len(sets[a] & sets[b])
-                if same and 100 * same >= 85 * len(sets[a] | sets[b]) and label[a] > label[b]:
+                if same and 100 * same >= percent * len(sets[a] | sets[b]) and label[a] > label[b]:
                     label[a], changed = label[b], True
-    got = {r["doc_id"]: tuple(r)[1:] for r in similar_groups(table(spark, texts)).collect()}
+    got = {r["doc_id"]: tuple(r)[1:] for r in similar_groups(table(spark, texts), percent).collect()}
     assert got == {i: (len(sets[i]), label[i], label[i] == i) for i in sets}
     assert len(set(label.values())) < len(label) - 10
 
