@@ -44,16 +44,17 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
-                quality: Column | None = None, seed: int = 17) -> DataFrame:
+                quality: Column | None = None, seed: int = 17, drawn_by: Column | None = None) -> DataFrame:
     """How many words a mix takes from each document.
 
     Reads ``doc_id``, ``text`` and ``source`` of ``docs``. ``weights`` repeat over the sources in
     the order of their names, with null last; ``quality`` is a positive weight for each row. Returns
     ``doc_id``, ``size`` (words; null and blank texts have none), ``source_size``, ``target`` (both of
     its source) and ``taken`` (words taken, repeats counted; the last document taken from a source
-    may be cut). Keys depend on ``doc_id`` and ``seed`` only, so reruns agree. An empty table gives an empty result.
+    may be cut). Keys depend on ``drawn_by`` (``doc_id`` if not given) and ``seed`` only, so reruns agree.
+    An empty table gives an empty result.
     """
-    uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) / float(2**53)
+    uniform = (F.shiftrightunsigned(F.xxhash64("doc_id" if drawn_by is None else drawn_by, F.lit(seed)), 11) + 0.5) / float(2**53)
     rows = stored(docs.select(
         "doc_id", "source", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("size"),
         (-F.log(uniform) / (quality_weight() if quality is None else quality)).alias("key")), "mix-keys")

@@ -6,42 +6,66 @@ the last return documents with the same columns as they got.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import exact_duplicates, mixing, near_duplicates, quality_classifier, tokens
 from .jobs import tokenizer_file
+from .tables import stored
 
 
-def _with(docs: DataFrame, verdict: DataFrame) -> DataFrame:
-    """Documents whose id is in ``verdict``, with their own columns."""
-    return docs.join(verdict.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+def _numbered(docs: DataFrame, *order: Column) -> DataFrame:
+    """``docs`` with a unique number ``row``, which rises in the given order.
+
+    Ids can be null or repeated, so verdicts are joined on this number. It is stored, because
+    it could differ when computed again. Equal rows are dealt at random, not to one task.
+    """
+    if order:
+        docs = docs.orderBy(*order, F.xxhash64(*docs.columns), F.rand(0))
+    return stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+
+
+def _by_row(rows: DataFrame) -> DataFrame:
+    """Numbered documents with their number as id, for operators that tell rows apart by id."""
+    return rows.withColumn("doc_id", F.col("row"))
+
+
+def _with(rows: DataFrame, verdict: DataFrame) -> DataFrame:
+    """Numbered documents whose number is an id in ``verdict``, with their own columns."""
+    return rows.join(verdict.select(F.col("doc_id").alias("row")), "row", "left_semi").drop("row")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the classifier, trained on all labelled ones, finds more likely bad than good."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
-    scores = quality_classifier.score(docs, quality_classifier.train(docs, labels))
-    return _with(docs, scores.where("score >= 0.5"))
+    rows = _numbered(docs)
+    scores = quality_classifier.score(_by_row(rows), quality_classifier.train(docs, labels))
+    return _with(rows, scores.where("score >= 0.5"))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of identical texts."""
-    return _with(docs, exact_duplicates.exact_groups(docs).where("kept"))
+    """Keep one document of each group of identical texts: one with the largest id."""
+    rows = _numbered(docs, F.col("doc_id").asc_nulls_first())
+    return _with(rows, exact_duplicates.exact_groups(_by_row(rows)).where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of texts whose shingles are similar by 80 % or more."""
-    return _with(docs, near_duplicates.similar_groups(docs, percent=80).where("kept"))
+    """Keep one document of each group of texts whose shingles are similar by 80 % or more: one with the smallest id."""
+    rows = _numbered(docs, F.col("doc_id").asc_nulls_last())
+    return _with(rows, near_duplicates.similar_groups(_by_row(rows), percent=80).where("kept"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents so that the sources meet their target weights.
 
-    A document comes once for each time that the mix takes it, whole or in part.
+    A document comes once for each time that the mix takes it, whole or in part. Documents
+    without an id are drawn by their text, so reruns agree.
     """
-    mix = mixing.mix_sources(docs).where("taken > 0").select("doc_id", F.ceil(F.col("taken") / F.col("size")).cast("int").alias("times"))
-    repeated = docs.join(mix, "doc_id").withColumn("time", F.explode(F.sequence(F.lit(1), "times")))
+    rows = _numbered(docs)
+    drawn = _by_row(rows.withColumn("drawn_by", F.coalesce("doc_id", F.xxhash64("text"))))
+    mix = mixing.mix_sources(drawn, drawn_by=F.col("drawn_by")).where("taken > 0").select(
+        F.col("doc_id").alias("row"), F.ceil(F.col("taken") / F.col("size")).cast("int").alias("times"))
+    repeated = rows.join(mix, "row").withColumn("time", F.explode(F.sequence(F.lit(1), "times")))
     return repeated.select(docs.columns)
 
 

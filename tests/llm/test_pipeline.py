@@ -1,5 +1,7 @@
 """Stages of the corpus pipeline on small made-up tables."""
 
+from collections import Counter
+
 from ludex.llm import pipeline
 
 SCHEMA = "doc_id long, text string, lang string, source string"
@@ -14,3 +16,23 @@ def test_near_copies_from_80_percent_go(spark):
     rows = [(1, text("a")), (2, text("a", 94) + " " + text("b", 10)), (3, text("c")), (4, text("c", 92) + " " + text("d", 12))]
     docs = spark.createDataFrame([(*r, "en", "a") for r in rows], SCHEMA)
     assert sorted(r["doc_id"] for r in pipeline.drop_near_duplicates(spark, docs, "").collect()) == [1, 3, 4]
+
+
+def left(stage, spark, rows, folder=""):
+    docs = spark.createDataFrame([(*r, "en", "a") for r in rows], SCHEMA)
+    out = stage(spark, docs, str(folder))
+    assert out.columns == docs.columns
+    return Counter((r["doc_id"], r["text"]) for r in out.collect())
+
+
+def test_stages_handle_null_and_repeated_ids(spark, tmp_path):
+    a, b, c = text("a"), text("b"), text("c")
+    near_a, near_b = text("a", 100) + " x y z", text("b", 100) + " x y z"
+    rows = [(None, a), (None, a), (1, b), (1, b), (2, b), (1, c)]
+
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert left(pipeline.keep_good_quality, spark, rows, tmp_path) == Counter(rows)
+    assert left(pipeline.drop_exact_duplicates, spark, rows) == Counter([(None, a), (2, b), (1, c)])
+    assert left(pipeline.drop_near_duplicates, spark, [(None, a), (3, near_a), (4, b), (5, near_b), (5, c)]) == Counter([(3, near_a), (4, b), (5, c)])
+    mixed = left(pipeline.mix_sources, spark, rows)
+    assert mixed.keys() == set(rows) and all(n <= mixed[r] <= 2 * n for r, n in Counter(rows).items())
