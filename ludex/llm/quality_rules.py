@@ -2,8 +2,9 @@
 
 Clean documents of a language and source look alike. Their centre and scatter are estimated
 by the minimum covariance determinant: the half of a group whose covariance is smallest, found
-by concentration steps that re-estimate from the closest half. Documents too far from the
-centre of their group by Mahalanobis distance are rejected.
+by concentration steps that re-estimate from the closest half, and at last from all that lie
+within the cutoff. Documents too far from the centre of their group by Mahalanobis distance
+are rejected. Being longer than the centre never counts against a text.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ FEATURES = ("length", "word_length", "symbols", "dup_lines", "repeats")
 #: Least standard deviations of the transformed statistics: no group is taken to be more uniform.
 FLOORS = np.array([0.5, 0.15, 0.05, 0.08, 0.08])
 STEPS = 4
+#: 99.999 % quantile of the chi-square distribution with one degree of freedom for each of the five statistics.
+CUTOFF = 30.856
 STATS = "doc_id long, lang string, source string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
 
@@ -100,12 +103,20 @@ def _shapes(moments: DataFrame, scale: float) -> DataFrame:
     return moments.mapInPandas(run, "lang string, source string, centre array<double>, inverse array<double>")
 
 
-def _distances(rows: DataFrame, shapes: DataFrame) -> DataFrame:
-    """Squared Mahalanobis distance of each row from the centre of its group."""
+def _distances(rows: DataFrame, shapes: DataFrame, any_length: bool = False) -> DataFrame:
+    """Squared Mahalanobis distance of each row from the centre of its group.
+
+    With ``any_length``, a text longer than the centre gets the least distance that its other
+    statistics have at any length.
+    """
     joined = rows.alias("r").join(shapes.alias("s"), F.col("r.lang").eqNullSafe(F.col("s.lang")) & F.col("r.source").eqNullSafe(F.col("s.source")))
     offset = [F.col("x")[i] - F.col("centre")[i] for i in range(len(FEATURES))]
     terms = [offset[i] * offset[j] * F.col("inverse")[i * len(FEATURES) + j] for i in range(len(FEATURES)) for j in range(len(FEATURES))]
-    return joined.select("r.*", sum(terms[1:], terms[0]).alias("distance"))
+    distance = sum(terms[1:], terms[0])
+    if any_length:
+        pull = [offset[i] * F.col("inverse")[i] for i in range(len(FEATURES))]
+        distance -= F.when(offset[0] > 0, sum(pull[1:], pull[0])**2 / F.col("inverse")[0]).otherwise(0.0)
+    return joined.select("r.*", distance.alias("distance"))
 
 
 def _moments(rows: DataFrame) -> DataFrame:
@@ -115,14 +126,15 @@ def _moments(rows: DataFrame) -> DataFrame:
         F.array(*[F.sum(F.col("x")[i] * F.col("x")[j]) for i in d for j in d]).alias("products"))
 
 
-def judge(docs: DataFrame, cutoff: float = 60.0) -> DataFrame:
+def judge(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
     """Base statistics, base verdict and robust verdict for every row of ``docs``.
 
     Reads ``doc_id``, ``text``, ``lang`` and ``source``; null languages and sources form groups of
     their own. ``base_failed`` marks texts under 10 words, or with over 20 % of their words in
     repeated five-word windows; they take no part in the estimates. ``distance`` is the squared
-    Mahalanobis distance from the group's centre (null where the base verdict decides), and ``kept``
-    needs it to be at most ``cutoff``. An empty table gives an empty result.
+    Mahalanobis distance from the group's centre (null where the base verdict decides), without
+    what a text is longer than the centre; ``kept`` needs it to be at most ``cutoff``. An empty
+    table gives an empty result.
     """
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     stats = stored(_features(text_statistics(docs)).withColumn("base_failed", failed), "quality-statistics")
@@ -137,7 +149,9 @@ def judge(docs: DataFrame, cutoff: float = 60.0) -> DataFrame:
         half = placed.groupBy("lang", "source").agg(F.percentile_approx("distance", 0.5, 1000).alias("limit")).alias("h")
         closest = placed.alias("p").join(half, F.col("p.lang").eqNullSafe(F.col("h.lang")) & F.col("p.source").eqNullSafe(F.col("h.source")))
         shapes = _shapes(_moments(closest.where("distance <= limit").select("p.*")), 2.1)
-    judged = _distances(rows, stored(shapes, "quality-shapes"))
+    # the closest half understates how much clean texts vary in repeats
+    inner = _distances(rows, stored(shapes, "quality-shapes")).where(F.col("distance") <= CUTOFF)
+    judged = _distances(rows, stored(_shapes(_moments(inner), 1.0), "quality-shapes"), any_length=True)
     every = judged.unionByName(stats.where("base_failed").withColumn("distance", F.lit(None).cast("double")))
     return every.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                         (~F.col("base_failed") & (F.col("distance") <= cutoff)).alias("kept"), "distance")

@@ -1,5 +1,6 @@
 """Classifier, quality rules and tagger on made-up texts."""
 
+import math
 import random
 
 import numpy as np
@@ -41,6 +42,25 @@ def test_quality_rules_reject_outliers_and_keep_prose(spark):
     assert not kept[160] and not kept[161]
 
 
+def test_quality_rules_reject_separators_and_keep_long_texts(spark):
+    rng = random.Random(5)
+
+    def words(n):
+        return ["".join(rng.choices("aeiounrstl", k=rng.randint(5, 13))) for _ in range(n)]
+
+    rows = [(i, " ".join(words(rng.randint(40, 400))), "en", "a", 0.0) for i in range(150)]
+    rows += [(i, " | ".join(words(rng.randint(40, 200))), "en", "a", 0.0) for i in range(150, 160)]  # made-up table debris
+    rows += [(i, " ".join(words(20000)), "en", "a", 0.0) for i in range(160, 163)]
+    kept = {r["doc_id"]: r["kept"] for r in quality_rules.judge(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert {i for i in kept if not kept[i]} == set(range(150, 160))
+
+
+def test_quality_cutoff_is_the_stated_quantile():
+    x = quality_rules.CUTOFF
+    beyond = math.erfc(math.sqrt(x / 2)) + math.sqrt(2 * x / math.pi) * math.exp(-x / 2) * (1 + x / 3)
+    assert len(quality_rules.FEATURES) == 5 and abs(beyond - 1e-5) < 1e-8
+
+
 def test_text_statistics(spark):
     text = "a b c d e\na b c d e\n\n\nÉ# x"
     docs = spark.createDataFrame([(1, text, "en", "a", 0.0)], SCHEMA)
