@@ -1,14 +1,14 @@
 """Removal of long strings that occur more than once anywhere in a corpus.
 
-The suffixes of all texts are compared by difference-cover blockwise construction:
+Strings of the given length are compared by fingerprints, which a difference cover thins out:
 
 * A difference cover modulo ``v`` holds two elements at every distance. So any two
   suffixes have a common offset below ``v`` at which both stand on a sampled position.
-* Ranks of the sampled positions come first. Suffixes that share ``length`` bytes share
-  the ``length - v + 1`` bytes from that common offset too, so a suffix with only unique
-  ranks among its next samples has no long tie and needs no sorting.
+* Ranks of the sampled positions come first: short fingerprints, not places in an order.
+  Suffixes that share ``length`` bytes share the ``length - v + 1`` bytes from that common
+  offset too, so a suffix with only unique ranks among its next samples is no repeat.
 * The remaining suffixes are dealt to buckets by the fingerprint of their first ``length``
-  bytes. Each bucket is sorted on its own, and equal neighbours are repeats.
+  bytes. The fingerprints of each bucket are sorted, and equal neighbours are repeats.
 
 Texts are handled in blocks of bounded size. Only keys of distinct strings leave a block,
 so memory is bounded by one block or bucket, and a string with many copies costs one key
