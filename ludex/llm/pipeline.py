@@ -38,9 +38,8 @@ def _with(rows: DataFrame, verdict: DataFrame) -> DataFrame:
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the classifier, trained on all labelled ones, finds more likely bad than good."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
-    rows = _numbered(docs)
-    scores = quality_classifier.score(_by_row(rows), quality_classifier.train(docs, labels))
-    return _with(rows, scores.where("score >= 0.5"))
+    scored = quality_classifier.score(docs, quality_classifier.train(docs, labels), keep=docs.columns)
+    return scored.where("score >= 0.5").select(docs.columns)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

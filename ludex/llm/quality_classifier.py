@@ -7,7 +7,7 @@ are turned into probabilities.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -134,8 +134,8 @@ def train(docs: DataFrame, labels: DataFrame, most: int = 6000) -> Model | None:
     return fit([np.frombuffer(x, np.uint32) for x in rows["features"]], rows["label"].to_numpy(np.int64))
 
 
-def score(docs: DataFrame, model: Model | None) -> DataFrame:
-    """``doc_id, score``: how likely each whole text is of label 1, from 0 to 1.
+def score(docs: DataFrame, model: Model | None, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` and ``score``: how likely each whole text is of label 1, from 0 to 1.
 
     Null and empty texts get the score of a text without features; without a model all get 0.5.
     """
@@ -144,6 +144,6 @@ def score(docs: DataFrame, model: Model | None) -> DataFrame:
     def scored(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for part in slices(batch["text"]):
             scores = [shared.value.score(x) if shared.value else 0.5 for x in indicators(part)]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"][part.first:part.last], pa.array(scores, pa.float64())], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([*(batch[c][part.first:part.last] for c in keep), pa.array(scores, pa.float64())], [*keep, "score"])
 
-    return by_batch(docs.select("doc_id", "text"), scored, "doc_id long, score double")
+    return by_batch(docs.select(*dict.fromkeys([*keep, "text"])), scored, docs.select(*keep).schema.add("score", "double"))
