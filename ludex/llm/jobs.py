@@ -7,18 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import archives, exact_duplicates, kd_shards, mixing, near_duplicates, personal_data, quality_classifier, quality_rules, repeats, tokens
+from . import (
+    archives, exact_duplicates, kd_shards, lexical_search, mixing, near_duplicates, personal_data, piece_tokens, quality_classifier, quality_rules,
+    repeats, tokens)
 
 TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/documents.parquet")
 
 
-def tokenizer_file() -> str:
-    """The tokenizer in the folder that the environment variable ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_file(name: str = TOKENIZER) -> str:
+    """A tokenizer in the folder that the environment variable ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def shard_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -81,3 +84,13 @@ def remove_repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What stays of each document without the 400-byte strings that occur more than once."""
     cut = repeats.remove_repeats(documents(spark, sf_dir), length=400)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def search_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents most like each benchmark item, to find leaked test data."""
+    return lexical_search.search(documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
+def encode_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """SentencePiece token counts of all documents, with digests of their ids and of the text decoded from them."""
+    return piece_tokens.digests(documents(spark, sf_dir), tokenizer_file(PIECE_MODEL))
