@@ -341,20 +341,22 @@ def create_store_tables(spark: SparkSession, root: str) -> DataFrame:
 def load_players(spark: SparkSession, root: str) -> DataFrame:
     """Player half of a load: the new player store after loading the whole player feed."""
     from ludex.plans.load import run_load
-    from ludex.sources.stores import PLAYER_SCHEMA, new_run_folder, read_store
+    from ludex.sources.parts import read_stores
+    from ludex.sources.stores import new_run_folder
     outcome = run_load(spark, player_lines(spark, root), score_lines(spark, root), _given_stores(root),
                        new_run_folder(spark, "load-players"), load_players=True, load_scores=False)
-    return read_store(spark, outcome.stores.players, PLAYER_SCHEMA)
+    return read_stores(spark, outcome.stores)[0]
 
 
 @_empty_when_rejected(SCORE_ROW)
 def load_scores(spark: SparkSession, root: str) -> DataFrame:
     """Score half of a load: the new score store after loading the whole score feed."""
     from ludex.plans.load import run_load
-    from ludex.sources.stores import SCORE_SCHEMA, new_run_folder, read_store
+    from ludex.sources.parts import read_stores
+    from ludex.sources.stores import new_run_folder
     outcome = run_load(spark, player_lines(spark, root), score_lines(spark, root), _given_stores(root),
                        new_run_folder(spark, "load-scores"), load_players=False, load_scores=True)
-    return read_store(spark, outcome.stores.scores, SCORE_SCHEMA)
+    return read_stores(spark, outcome.stores)[1]
 
 
 @_empty_when_rejected("table_name string, stage string, rows bigint")
@@ -414,14 +416,14 @@ def write_report_text(spark: SparkSession, root: str, run_time: str = DEFAULT_RU
 def full_run(spark: SparkSession, root: str, run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
     """Create stores if absent, load both feeds, then write the report over the new stores."""
     from ludex.plans.load import run_load
+    from ludex.sources.parts import read_stores
     from ludex.sources.report_text import write_report_text as write_text
-    from ludex.sources.stores import PLAYER_SCHEMA, SCORE_SCHEMA, ensure_store_tables, new_run_folder, read_store
+    from ludex.sources.stores import ensure_store_tables, new_run_folder
     run = new_run_folder(spark, "full-run")
     given = _given_stores(root)
     ensure_store_tables(spark, given)
     outcome = run_load(spark, player_lines(spark, root), score_lines(spark, root), given, f"{run}/load")
-    players = read_store(spark, outcome.stores.players, PLAYER_SCHEMA)
-    scores = read_store(spark, outcome.stores.scores, SCORE_SCHEMA)
+    players, scores = read_stores(spark, outcome.stores)
     lines = report.summary_report(players, scores, run_time)
     write_text(spark, lines, f"{run}/report.txt")
     return spark.read.parquet(_persist(lines, f"{run}/report_lines"))
@@ -435,10 +437,11 @@ def _persist(df: DataFrame, path: str) -> str:
 def replay_batches(spark: SparkSession, root: str) -> DataFrame:
     """Load the weekly drops one by one in order; the final score store."""
     from ludex.plans.load import replay_drops
-    from ludex.sources.stores import SCORE_SCHEMA, new_run_folder, read_store
+    from ludex.sources.parts import read_stores
+    from ludex.sources.stores import new_run_folder
     stores, _ = replay_drops(spark, player_lines(spark, root), score_lines(spark, root), _given_stores(root),
                              new_run_folder(spark, "replay"))
-    return read_store(spark, stores.scores, SCORE_SCHEMA)
+    return read_stores(spark, stores)[1]
 
 
 def player_versions(spark: SparkSession, root: str) -> DataFrame:

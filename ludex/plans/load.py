@@ -1,42 +1,40 @@
 """Load runs: clean a batch, validate it, upsert both stores, all or nothing.
 
-A run stages the cleaned batch, checks every row before touching a store,
-writes the new player store and then the new score store to fresh folders and
-finally writes a commit marker with the row counts.  The previous stores are
-never modified, so a failed run leaves them as they were, and a rerun of the
-same batch on the new stores changes nothing (the upserts are idempotent).
-
-Replays load weekly drops one at a time.  Each drop commits its own pair of
-stores; a restarted replay continues after the last committed drop and redoes a
-drop that was interrupted mid-write from the stores of the drop before.
+A run stages the batch, checks every row before touching a store, writes the parts of
+both stores that the batch changes to fresh folders, and finally publishes one manifest
+of both stores and a commit marker.  The previous stores are never modified, so a failed
+run leaves them as they were, and a rerun of the same batch on the new stores changes
+nothing (the upserts are idempotent).
+
+Rows are counted while they are written, in the write's last stage, where Spark counts a
+task that had to be repeated only once.
+
+Replays load weekly drops one at a time.  Each drop commits its own manifest; a restarted
+replay continues after the last committed drop and redoes a drop that was interrupted
+mid-write, in a folder of its own, from the stores of the drop before.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.operators import cleaning, conform, upsert
 from ludex.plans.history import store_changes
 from ludex.sources.csv_drops import read_drop_folder
 from ludex.sources.feeds import PLAYER_FIELDS, SCORE_FIELDS, distinct_lines
-from ludex.sources.stores import (
-    PLAYER_SCHEMA,
-    SCORE_SCHEMA,
-    StoreSet,
-    read_markers,
-    read_store,
-    write_marker,
-)
+from ludex.sources.parts import PartedStores, open_stores, publish, rewrite
+from ludex.sources.stores import StoreSet, read_markers, write_marker
 
 
 @dataclass(frozen=True)
 class LoadOutcome:
     """Result of one committed load run."""
 
-    stores: StoreSet
+    stores: PartedStores
     counts: tuple[tuple[str, str, int], ...]
 
 
@@ -45,108 +43,89 @@ def counts_frame(spark: SparkSession, counts) -> DataFrame:
     return spark.createDataFrame(list(counts), "table_name string, stage string, rows bigint")
 
 
-def stage_batch(spark: SparkSession, player_lines: DataFrame, score_lines: DataFrame,
-                folder: str, with_players: bool = True, with_scores: bool = True):
-    """Clean both feeds and write the clean rows (with file positions) to ``folder``.
-
-    Staging materialises each cleaned batch once, so validation, counting and the
-    upserts read it back instead of re-running the cleaning plans.
-    """
-    clean_p = cleaning.clean_players(player_lines)
-    clean_p.write.mode("overwrite").parquet(f"{folder}/clean_players")
-    staged_p = spark.read.parquet(f"{folder}/clean_players")
-    staged_s = None
-    if with_scores:
-        clean_s = cleaning.clean_scores(score_lines, cleaning.surviving_ids(staged_p))
-        clean_s.write.mode("overwrite").parquet(f"{folder}/clean_scores")
-        staged_s = spark.read.parquet(f"{folder}/clean_scores")
-    return staged_p, staged_s
+def staged(df: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """Write ``df`` to the new folder ``path``; returns it read back, and its number of rows."""
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), seen.get.get("rows", 0)
 
 
 def run_load(spark: SparkSession, player_lines: DataFrame, score_lines: DataFrame,
-             current: StoreSet, out: str, load_players: bool = True, load_scores: bool = True,
-             count_lines: bool = True, mark: bool = True, quarantine: bool = False,
+             current: StoreSet | PartedStores, out: str, load_players: bool = True, load_scores: bool = True,
+             count_lines: bool = True, distinct: bool = False, mark: bool = True, quarantine: bool = False,
              history: bool = False) -> LoadOutcome:
-    """One all-or-nothing load of a batch of lines into new stores under ``out``.
+    """One all-or-nothing load of a batch of lines; what it writes is under the new folder ``out``.
 
-    ``count_lines`` adds the per-stage row counts (two extra passes); ``mark``
-    writes the run's own commit marker (replays record commits themselves);
-    ``quarantine`` keeps the lines that cleaning drops under ``out/rejected``;
-    ``history`` keeps every changed value under ``out/history``, published by the
-    same marker as the stores.
+    ``count_lines`` stages each feed's distinct lines and counts them on the way (``distinct``
+    feeds have no copies of lines, and are taken as they are); ``mark`` writes the run's own
+    commit marker (replays record commits themselves); ``quarantine`` keeps the lines that
+    cleaning drops under ``out/rejected``; ``history`` keeps every changed value under
+    ``out/history``, published by the same marker as the stores.
 
     Raises :class:`ludex.operators.conform.BatchRejected` before any store write
     when the batch has a violation.  Stores not loaded are carried over by path.
     """
-    staged_p, staged_s = stage_batch(spark, player_lines, score_lines, f"{out}/_staging",
-                                     with_scores=load_scores)
+    extracted = {}
+    if count_lines:
+        feeds = {"players": player_lines} | ({"scores": score_lines} if load_scores else {})
+        for name, lines in feeds.items():
+            feeds[name], extracted[name] = staged(lines if distinct else distinct_lines(lines), f"{out}/_lines/{name}")
+        player_lines, score_lines = feeds["players"], feeds.get("scores")
+
+    batches, cleaned = {}, {}
+    clean_p, cleaned["players"] = staged(cleaning.clean_players(player_lines), f"{out}/_staging/players")
+    survivors = cleaning.surviving_ids(clean_p)
     checks = []
     if load_players:
-        checks.append(conform.player_violations(staged_p))
+        batches["players"] = conform.conform_players(clean_p), upsert.upsert_players
+        checks.append(conform.player_violations(clean_p))
     if load_scores:
-        checks.append(conform.score_violations(staged_s))
+        clean_s, cleaned["scores"] = staged(cleaning.clean_scores(score_lines, survivors), f"{out}/_staging/scores")
+        batches["scores"] = conform.conform_scores(clean_s, keep_position=True), upsert.upsert_scores
+        checks.append(conform.score_violations(clean_s))
     violations = checks[0] if len(checks) == 1 else checks[0].unionByName(checks[1])
     conform.require_no_rows(violations, "batch rejected")
 
-    counts = []
-    players_path, scores_path = current.players, current.scores
-    if load_players:
-        extracted = distinct_lines(player_lines).count() if count_lines else -1
-        cleaned = staged_p.count() if count_lines else -1
-        counts += [("players", "extracted", extracted), ("players", "cleaned", cleaned),
-                   ("players", "loaded", cleaned)]
-        target = read_store(spark, current.players, PLAYER_SCHEMA)
-        new_players = upsert.upsert_players(target, conform.conform_players(staged_p))
-        players_path = f"{out}/players"
-        new_players.write.mode("overwrite").parquet(players_path)
-    if load_scores:
-        extracted = distinct_lines(score_lines).count() if count_lines else -1
-        cleaned = staged_s.count() if count_lines else -1
-        counts += [("scores", "extracted", extracted), ("scores", "cleaned", cleaned),
-                   ("scores", "loaded", cleaned)]
-        target = read_store(spark, current.scores, SCORE_SCHEMA)
-        new_scores = upsert.upsert_scores(target, conform.conform_scores(staged_s, keep_position=True))
-        scores_path = f"{out}/scores"
-        new_scores.write.mode("overwrite").parquet(scores_path)
+    tables, counts, changes = open_stores(spark, current), [], []
+    for name, (batch, merge) in batches.items():
+        done = rewrite(spark, tables[name], batch, merge, f"{out}/{name}")
+        tables[name] = done.table
+        changes.append(store_changes(done.before, done.after, name))
+        counts += [(name, "extracted", extracted.get(name, -1)), (name, "cleaned", cleaned[name]), (name, "loaded", cleaned[name])]
     if quarantine:
         cleaning.rejected_players(player_lines).write.parquet(f"{out}/rejected/players")
         if load_scores:
-            dropped = cleaning.rejected_scores(score_lines, cleaning.surviving_ids(staged_p))
-            dropped.write.parquet(f"{out}/rejected/scores")
+            cleaning.rejected_scores(score_lines, survivors).write.parquet(f"{out}/rejected/scores")
     if history:
-        changes = store_changes(*(read_store(spark, path, PLAYER_SCHEMA) for path in (current.players, players_path)), "players")
-        changes = changes.unionByName(
-            store_changes(*(read_store(spark, path, SCORE_SCHEMA) for path in (current.scores, scores_path)), "scores"))
-        changes.write.parquet(f"{out}/history")
+        changed = changes[0] if len(changes) == 1 else changes[0].unionByName(changes[1])
+        changed.write.parquet(f"{out}/history")
+    stores = publish(spark, tables, f"{out}/manifest")
     if mark:
-        write_marker(spark, f"{out}/_committed", players=players_path, scores=scores_path)
-    return LoadOutcome(StoreSet(players_path, scores_path), tuple(counts))
+        write_marker(spark, f"{out}/_committed", manifest=stores.manifest)
+    return LoadOutcome(stores, tuple(counts))
 
 
-def load_drop_folders(spark: SparkSession, drops: str, current: StoreSet, out: str) -> LoadOutcome:
-    """Load the CSV files below ``drops`` (folders ``players`` and ``scores``) into new stores under ``out``.
+def load_drop_folders(spark: SparkSession, drops: str, current: StoreSet | PartedStores, out: str) -> LoadOutcome:
+    """Load the CSV files below ``drops`` (folders ``players`` and ``scores``) into ``current``.
 
     The lines are written once as a table, so that the files are parsed only once. Lines that
     cleaning drops are kept under ``out/rejected``.
     """
-    feeds = []
-    for name, fields in (("players", PLAYER_FIELDS), ("scores", SCORE_FIELDS)):
-        read_drop_folder(spark, drops, name, fields).write.parquet(f"{out}/_lines/{name}")
-        feeds.append(spark.read.parquet(f"{out}/_lines/{name}"))
-    return run_load(spark, *feeds, current, out, quarantine=True)
+    feeds = [read_drop_folder(spark, drops, name, fields) for name, fields in (("players", PLAYER_FIELDS), ("scores", SCORE_FIELDS))]
+    return run_load(spark, *feeds, current, out, distinct=True, quarantine=True)
 
 
-def committed_drops(spark: SparkSession, run: str) -> dict[int, StoreSet]:
+def committed_drops(spark: SparkSession, run: str) -> dict[int, PartedStores]:
     """Drops of a replay whose two stores were both committed, by drop number."""
     markers = read_markers(spark, f"{run}/commits")
     if markers is None:
         return {}
-    return {int(r["drop"]): StoreSet(r["players"], r["scores"])
-            for r in markers.select("drop", "players", "scores").collect()}
+    return {int(drop): PartedStores(manifest) for drop, manifest in markers.select("drop", "manifest").collect()}
 
 
 def replay_drops(spark: SparkSession, player_lines: DataFrame, score_lines: DataFrame,
-                 initial: StoreSet, run: str, stop_after: int | None = None) -> tuple[StoreSet, int]:
+                 initial: StoreSet | PartedStores, run: str,
+                 stop_after: int | None = None) -> tuple[StoreSet | PartedStores, int]:
     """Load drops one at a time in ``batch_no`` order, committing after each.
 
     Resumable: drops already committed under ``run`` are skipped, and loading
@@ -167,11 +146,11 @@ def replay_drops(spark: SparkSession, player_lines: DataFrame, score_lines: Data
             break
         try:
             outcome = run_load(spark, player_lines.where(F.col("batch_no") == b),
-                               score_lines.where(F.col("batch_no") == b), current, f"{run}/drop={b:05d}",
+                               score_lines.where(F.col("batch_no") == b), current,
+                               f"{run}/drop={b:05d}/{uuid.uuid4().hex[:12]}",
                                count_lines=False, mark=False)
         except conform.BatchRejected:
             break
-        write_marker(spark, f"{run}/commits/drop={b:05d}", players=outcome.stores.players,
-                     scores=outcome.stores.scores)
+        write_marker(spark, f"{run}/commits/drop={b:05d}", manifest=outcome.stores.manifest)
         current, last = outcome.stores, b
     return current, last

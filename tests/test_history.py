@@ -5,7 +5,8 @@ from ludex.operators import cleaning
 from ludex.plans import history
 from ludex.plans.load import replay_drops, run_load
 from ludex.sources.sql_script import numbered, upsert_script
-from ludex.sources.stores import PLAYER_SCHEMA, SCORE_SCHEMA, StoreSet, new_run_folder, read_store
+from ludex.sources.parts import read_stores
+from ludex.sources.stores import SCORE_SCHEMA, StoreSet, new_run_folder
 from tests.conftest import PLAYER_COLS, SCORE_COLS, players_df, scores_df
 from tests.test_loads import empty_stores, feeds
 
@@ -38,7 +39,7 @@ def test_current_versions_equal_a_replay_of_the_drops(spark, sf_small):
     versions = jobs.player_versions(spark, sf_small)
     lines = [jobs.player_lines(spark, sf_small), jobs.score_lines(spark, sf_small)]
     stores, _ = replay_drops(spark, *lines, jobs._given_stores(sf_small), new_run_folder(spark, "test-versions"))
-    assert rows(versions.where("until_drop is null").drop("from_drop", "until_drop")) == rows(read_store(spark, stores.players, PLAYER_SCHEMA))
+    assert rows(versions.where("until_drop is null").drop("from_drop", "until_drop")) == rows(read_stores(spark, stores)[0])
 
 
 def test_history_lists_each_changed_value_and_a_second_run_none(spark):

@@ -3,9 +3,8 @@ import pytest
 from ludex.operators.conform import BatchRejected
 from ludex.plans.load import committed_drops, replay_drops, run_load
 from ludex.sources.feeds import PLAYER_FIELDS, SCORE_FIELDS, as_lines
-from ludex.sources.stores import (
-    PLAYER_SCHEMA, SCORE_SCHEMA, StoreSet, ensure_store_tables, new_run_folder, read_store,
-)
+from ludex.sources.parts import read_stores
+from ludex.sources.stores import StoreSet, ensure_store_tables, new_run_folder
 from tests.conftest import PLAYER_COLS, SCORE_COLS
 
 
@@ -34,10 +33,10 @@ def test_load_then_rerun_changes_nothing(spark):
     players, scores = feeds(spark)
     first = run_load(spark, players, scores, empty_stores(spark), new_run_folder(spark, "test-load"))
     assert dict(((t, s), n) for t, s, n in first.counts)[("scores", "cleaned")] == 3
-    rows = {tuple(r) for r in read_store(spark, first.stores.scores, SCORE_SCHEMA).collect()}
+    rows = {tuple(r) for r in read_stores(spark, first.stores)[1].collect()}
     assert {r[0] for r in rows} == {"S1", "S2"}
     second = run_load(spark, players, scores, first.stores, new_run_folder(spark, "test-load"))
-    assert {tuple(r) for r in read_store(spark, second.stores.scores, SCORE_SCHEMA).collect()} == rows
+    assert {tuple(r) for r in read_stores(spark, second.stores)[1].collect()} == rows
     assert first.counts == second.counts
 
 
@@ -47,7 +46,7 @@ def test_bad_batch_writes_nothing(spark):
     out = new_run_folder(spark, "test-bad")
     with pytest.raises(BatchRejected):
         run_load(spark, players, scores, stores, out)
-    assert read_store(spark, stores.players, PLAYER_SCHEMA).count() == 0
+    assert read_stores(spark, stores)[0].count() == 0
 
 
 def test_replay_resumes_after_the_last_committed_drop(spark):
@@ -60,7 +59,7 @@ def test_replay_resumes_after_the_last_committed_drop(spark):
     assert stopped == 1 and set(committed_drops(spark, run)) == {1}
     resumed, last = replay_drops(spark, players, scores, stores, run)
     assert last == 2
-    want = {tuple(r) for r in read_store(spark, full.scores, SCORE_SCHEMA).collect()}
-    assert {tuple(r) for r in read_store(spark, resumed.scores, SCORE_SCHEMA).collect()} == want
+    want = {tuple(r) for r in read_stores(spark, full)[1].collect()}
+    assert {tuple(r) for r in read_stores(spark, resumed)[1].collect()} == want
     # second drop's s1 hits S1 from the first drop: stored id kept, new values taken
     assert ("S1", 1, "G", 12) in {r[:4] for r in want}
