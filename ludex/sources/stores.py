@@ -12,7 +12,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 PLAYER_SCHEMA = T.StructType([
     T.StructField("player_id", T.LongType(), False),
@@ -74,12 +73,9 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable parquet table."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+    """Whether there is anything at ``path``; a table there that can't be read is an error of its own."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
 
 
 def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -121,7 +117,4 @@ def write_marker(spark: SparkSession, path: str, **fields) -> None:
 
 def read_markers(spark: SparkSession, path: str) -> DataFrame | None:
     """All markers under ``path`` (partition folders become columns), or None when there are none."""
-    try:
-        return spark.read.json(path)
-    except AnalysisException:
-        return None
+    return spark.read.json(path) if exists(spark, path) else None
