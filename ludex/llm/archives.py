@@ -33,8 +33,12 @@ RECORDS = ("page_id long, url string, record_type string, refers_to long, payloa
 
 def build_dictionary(pages: DataFrame, records: int = 1000, most: int = 16 << 10) -> bytes:
     """A dictionary from the first ``most`` bytes of ``records`` pages, chosen by hash; empty for an empty table."""
-    rows = pages.where("octet_length(html) > 0").select("page_id", F.substring(F.col("html").cast("binary"), 1, most).alias("head"))
-    samples = [bytes(r["head"]) for r in rows.orderBy(F.xxhash64("page_id", "head"), "page_id").limit(records).collect()]
+    heads = pages.where("octet_length(html) > 0").select("page_id", F.substring(F.col("html").cast("binary"), 1, most).alias("head"))
+    rows = heads.select(F.xxhash64("page_id", "head").alias("drawn"), "head")
+    # tasks send only numbers to be drawn from; heads follow for those drawn, one for each number
+    drawn = pages.sparkSession.createDataFrame(rows.select("drawn").orderBy("drawn").limit(records).collect(), "drawn long")
+    found = rows.join(F.broadcast(drawn.distinct()), "drawn").groupBy("drawn").agg(F.min("head").alias("head"))
+    samples = [bytes(r["head"]) for r in found.orderBy("drawn").collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except (zstandard.ZstdError, ValueError):  # too few or too small samples: their own bytes serve as the dictionary

@@ -55,7 +55,8 @@ def shard_by_bytes(docs: DataFrame, shards: int = 16) -> DataFrame:
 
     Reads ``doc_id``, ``text``, ``source`` and ``lang`` of ``docs``; any of them may be null. A row's
     ``size`` is the UTF-8 length of its text plus 1. Returns ``doc_id``, ``size``, ``text_crc32``,
-    ``shard`` and ``slot``, a number without gaps in each shard. An empty table gives an empty result.
+    ``shard`` and ``slot``, a number without gaps in each shard. Shards can stay empty next to a text that
+    is longer than a shard, or with fewer texts than shards. An empty table gives an empty result.
     """
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", "source", "lang", (F.octet_length(text) + 1).cast("long").alias("size"),
@@ -98,7 +99,7 @@ def shard_by_bytes(docs: DataFrame, shards: int = 16) -> DataFrame:
                 cuts[key] = (dim, b, cell << shift, rest)
         following, grown = node * 2, {}
         for key, (first, n) in leaves.items():
-            left = n // 2 if key in cuts else n
+            left = n // 2 if key in cuts else 1  # a node without items is not cut any further
             grown[key * 2] = (first, left)
             if key in cuts:
                 dim, b, tie, _ = cuts[key]

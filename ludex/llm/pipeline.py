@@ -1,7 +1,8 @@
 """Stages that turn raw documents into training tokens.
 
 Each stage takes the session, the documents that are left and the folder of tables. All but
-the last return documents with the same columns as they got.
+the last return documents with the same columns as they got. Null texts count as empty, ids can
+be null or repeated, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -14,44 +15,60 @@ from .jobs import tokenizer_file
 from .tables import stored
 
 
-def _numbered(docs: DataFrame, *order: Column) -> DataFrame:
-    """``docs`` with a unique number ``row``, which rises in the given order.
+def _by_position(docs: DataFrame) -> DataFrame:
+    """``docs`` with its columns named by position (but for ``text``), so that helper columns never clash with them."""
+    return docs.toDF(*["text" if name == "text" else f"column_{i}" for i, name in enumerate(docs.columns)])
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Documents, their columns named by position, with a unique number ``row``.
 
     Ids can be null or repeated, so verdicts are joined on this number. It is stored, because
-    it could differ when computed again. Equal rows are dealt at random, not to one task.
+    it could differ when computed again.
     """
-    if order:
-        docs = docs.orderBy(*order, F.xxhash64(*docs.columns), F.rand(0))
-    return stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    return stored(_by_position(docs).withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+
+
+def _column(docs: DataFrame, name: str) -> Column:
+    """The column ``name`` of ``docs`` in its numbered documents."""
+    return F.col("text" if name == "text" else f"column_{docs.columns.index(name)}")
 
 
-def _by_row(rows: DataFrame) -> DataFrame:
-    """Numbered documents with their number as id, for operators that tell rows apart by id."""
-    return rows.withColumn("doc_id", F.col("row"))
+def _by_row(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """What operators read of numbered documents, with their number as id."""
+    return rows.select(F.col("row").alias("doc_id"), "text", _column(docs, "source").alias("source"), _column(docs, "doc_id").alias("own_id"))
 
 
-def _with(rows: DataFrame, verdict: DataFrame) -> DataFrame:
-    """Numbered documents whose number is an id in ``verdict``, with their own columns."""
-    return rows.join(verdict.select(F.col("doc_id").alias("row")), "row", "left_semi").drop("row")
+def _one_of_each(docs: DataFrame, rows: DataFrame, groups: DataFrame, best: Column) -> DataFrame:
+    """The documents, in their own columns, with the greatest ``best`` of every group.
+
+    ``groups`` has the group of each ``row``. Only numbers and ids are shuffled to choose.
+    """
+    ids = rows.select("row", _column(docs, "doc_id").alias("doc_id"))
+    chosen = ids.join(groups, "row").groupBy("group").agg(F.max_by("row", best).alias("row"))
+    return rows.join(chosen, "row", "left_semi").drop("row").toDF(*docs.columns)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the classifier, trained on all labelled ones, finds more likely bad than good."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
-    scored = quality_classifier.score(docs, quality_classifier.train(docs, labels), keep=docs.columns)
-    return scored.where("score >= 0.5").select(docs.columns)
+    rows = _by_position(docs)
+    scored = quality_classifier.score(rows, quality_classifier.train(docs, labels), keep=rows.columns)
+    return scored.where("score >= 0.5").select(rows.columns).toDF(*docs.columns)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of identical texts: one with the largest id."""
-    rows = _numbered(docs, F.col("doc_id").asc_nulls_first())
-    return _with(rows, exact_duplicates.exact_groups(_by_row(rows)).where("kept"))
+    """Keep one document of each group of identical texts: one with the largest id, or without any."""
+    rows = _numbered(docs)
+    groups = exact_duplicates.exact_groups(_by_row(rows, docs)).select(F.col("doc_id").alias("row"), F.col("keep_id").alias("group"))
+    return _one_of_each(docs, rows, groups, F.struct("doc_id", "row"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of texts whose shingles are similar by 80 % or more: one with the smallest id."""
-    rows = _numbered(docs, F.col("doc_id").asc_nulls_last())
-    return _with(rows, near_duplicates.similar_groups(_by_row(rows), percent=80).where("kept"))
+    """Keep one document of each group of texts whose shingles are similar by 80 % or more: one with the smallest id, null last."""
+    rows = _numbered(docs)
+    groups = near_duplicates.similar_groups(_by_row(rows, docs), percent=80).select(F.col("doc_id").alias("row"), F.col("component_id").alias("group"))
+    return _one_of_each(docs, rows, groups, F.struct(-F.col("doc_id"), "row"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,11 +78,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     without an id are drawn by their text, so reruns agree.
     """
     rows = _numbered(docs)
-    drawn = _by_row(rows.withColumn("drawn_by", F.coalesce("doc_id", F.xxhash64("text"))))
-    mix = mixing.mix_sources(drawn, drawn_by=F.col("drawn_by")).where("taken > 0").select(
+    drawn_by = F.coalesce("own_id", F.xxhash64("text"))
+    mix = mixing.mix_sources(_by_row(rows, docs), drawn_by=drawn_by).where("taken > 0").select(
         F.col("doc_id").alias("row"), F.ceil(F.col("taken") / F.col("size")).cast("int").alias("times"))
-    repeated = rows.join(mix, "row").withColumn("time", F.explode(F.sequence(F.lit(1), "times")))
-    return repeated.select(docs.columns)
+    repeated = rows.join(mix, "row").select("*", F.explode(F.sequence(F.lit(1), "times")))
+    return repeated.drop("row", "times", "col").toDF(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -65,7 +65,7 @@ class Slice:
     offsets: np.ndarray
 
 
-def slices(column: pa.Array, limit: int = 2_000_000) -> Iterator[Slice]:
+def slices(column: pa.Array, limit: int = 500_000) -> Iterator[Slice]:
     """Cut a text column into runs of whole texts of about ``limit`` bytes; null is an empty text."""
     column = pc.fill_null(column, "").cast(pa.large_string())
     _, offsets, data = column.buffers()

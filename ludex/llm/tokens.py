@@ -11,6 +11,7 @@ import hashlib
 import json
 import unicodedata
 from collections.abc import Iterator, Sequence
+from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
 import regex
@@ -18,7 +19,17 @@ from pyspark.sql import DataFrame
 
 WHITE = r"\t-\r \x85\xa0  -     　"
 SPLIT_LIKE_STR = regex.compile(r"[\x1c-\x1f]")
+# Letters and numbers up to Unicode 16 are such for the tokenizer, later ones are not. Python may know version 15 only.
+LETTERS_OF_UNICODE_16 = (
+    (0x1C89, 0x1C8A), (0xA7CB, 0xA7CD), (0xA7DA, 0xA7DC), (0x105C0, 0x105F3), (0x10D40, 0x10D65), (0x10D6F, 0x10D85),
+    (0x10EC2, 0x10EC4), (0x11380, 0x113B5), (0x113B7, 0x113B7), (0x113D1, 0x113D1), (0x113D3, 0x113D3), (0x116D0, 0x116E3),
+    (0x11BC0, 0x11BE0), (0x11BF0, 0x11BF9), (0x13460, 0x143FA), (0x16100, 0x1611D), (0x16130, 0x16139), (0x16D40, 0x16D6C),
+    (0x16D70, 0x16D79), (0x18CFF, 0x18CFF), (0x1CCF0, 0x1CCF9), (0x1E5D0, 0x1E5ED), (0x1E5F0, 0x1E5FA))
+# Lower case of capitals that came with Unicode 16 and 17.
+NEW_LOWER_CASE = {0x1C89: 0x1C8A, 0xA7CB: 0x0264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF, 0xA7D2: 0xA7D3, 0xA7D4: 0xA7D5, 0xA7DA: 0xA7DB, 0xA7DC: 0x019B,
+                  **{c: c + 0x20 for c in range(0x10D50, 0x10D66)}, **{c: c + 0x1B for c in range(0x16EA0, 0x16EB9)}}
 REMEMBERED = 600_000
+LONG_FRAGMENT = 100
 TOKENS = "doc_id long, ids binary, n_tokens long"
 
 
@@ -65,6 +76,10 @@ class WordBpe:
         split = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.split = regex.compile(split.replace(r"[^\s", f"[^{WHITE}"))
         self.white = regex.compile(f"[{WHITE}]+")
+        everything = "".join(map(chr, (*range(0xD800), *range(0xE000, 0x110000))))
+        unassigned = {ord(c) for c in regex.findall(r"[\p{L}\p{N}]", everything) if unicodedata.category(c) == "Cn"}
+        known = {c for first, last in LETTERS_OF_UNICODE_16 for c in range(first, last + 1)}
+        self.newer = dict.fromkeys(unassigned - known, "\u0378")  # read as a code point without a meaning
         self.chunks, self.words, self.fragments = Memory(self._chunk), Memory(self._word), Memory(self._fragment)
         self.spoken = Memory(self._spoken)
 
@@ -76,7 +91,9 @@ class WordBpe:
         return tuple(token)
 
     def _fragment(self, symbols: Sequence[str]) -> bytes:
-        """Merge neighbours by rank until no merge applies."""
+        """Merge neighbours by rank, the leftmost of equals first, until no merge applies."""
+        if len(symbols) > LONG_FRAGMENT:
+            return self._long_fragment(symbols)
         parts, rank_of, never = list(symbols), self.ranks.get, len(self.ranks)
         ranks = [rank_of(pair, never) for pair in zip(parts, parts[1:])]
         while ranks and (least := min(ranks)) < never:
@@ -89,6 +106,25 @@ class WordBpe:
                 ranks[at] = rank_of((parts[at], parts[at + 1]), never)
         return b"".join(self.vocab[p].to_bytes(4, "little") for p in parts)
 
+    def _long_fragment(self, symbols: Sequence[str]) -> bytes:
+        """The same merges from a heap of pairs, in near-linear time."""
+        parts: list[str | None] = list(symbols)
+        before, after = list(range(-1, len(parts) - 1)), list(range(1, len(parts) + 1))
+        pairs = [(self.ranks[pair], i, pair) for i, pair in enumerate(zip(parts, parts[1:])) if pair in self.ranks]
+        heapify(pairs)
+        while pairs:
+            _, at, pair = heappop(pairs)
+            other = after[at]
+            if other == len(parts) or (parts[at], parts[other]) != pair:
+                continue  # one of the two has been merged since
+            parts[at], parts[other], after[at] = "".join(pair), None, after[other]
+            if after[at] < len(parts):
+                before[after[at]] = at
+            for left, right in ((before[at], at), (at, after[at])):
+                if left >= 0 and right < len(parts) and (new := (parts[left], parts[right])) in self.ranks:
+                    heappush(pairs, (self.ranks[new], left, new))
+        return b"".join(self.vocab[p].to_bytes(4, "little") for p in parts if p is not None)
+
     def _word(self, word: str) -> bytes:
         """Ids of one word, cut at its forced boundaries."""
         letters = [self.letters[b] for b in word.encode()]
@@ -100,6 +136,11 @@ class WordBpe:
 
     def _chunk(self, chunk: str) -> bytes:
         """Ids of a piece without white space."""
+        if not chunk.isascii():
+            chunk = chunk.translate(NEW_LOWER_CASE)
+        known = chunk if chunk.isascii() else chunk.translate(self.newer)
+        if known != chunk:
+            return b"".join([self.words[chunk[m.start():m.end()]] for m in self.split.finditer(known)])
         return b"".join(map(self.words.__getitem__, self.split.findall(chunk)))
 
     def _spoken(self, ids: bytes) -> str:

@@ -4,6 +4,8 @@ import hashlib
 import os
 import random
 import struct
+import time
+import zlib
 
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -35,6 +37,14 @@ def test_shards_split_one_group_that_holds_everything(spark):
     assert len(counts) == 4 and max(counts) < 200
 
 
+def test_shards_with_one_row_or_one_long_text(spark):
+    rows = [(i, f"short text {i}", "en", "a", 1) for i in range(299)] + [(299, "é" * 1_000_000, None, None, 1)]
+    for some in (rows[:1], rows):
+        got = {r["doc_id"]: r for r in kd_shards.shard_by_bytes(spark.createDataFrame(some, SCHEMA), 16).collect()}
+        assert {i: (r["size"], r["text_crc32"]) for i, r in got.items()} == {i: (len(t.encode()) + 1, zlib.crc32(t.encode())) for i, t, *_ in some}
+        assert all(0 <= r["shard"] < 16 for r in got.values()) and len({(r["shard"], r["slot"]) for r in got.values()}) == len(some)
+
+
 def test_mix_meets_its_targets(spark):
     docs = corpus(spark)
     rows = mixing.mix_sources(docs).join(docs.select("doc_id", "source"), "doc_id").collect()
@@ -74,6 +84,19 @@ def test_tokens_equal_the_library(spark):
         assert digests[r["doc_id"]]["decoded_sha256"] == hashlib.sha256(spoken.encode()).hexdigest()
 
 
+def test_long_words_and_new_letters_equal_the_library():
+    library = Tokenizer.from_file(TOKENIZER)
+    with open(TOKENIZER, encoding="utf-8") as file:
+        bpe = tokens.WordBpe(file.read())
+    rng = random.Random(6)
+    words = ["a\u1c89b", "\u1c89", *["".join(rng.choices("aabheint", k=rng.randint(101, 900))) for _ in range(50)], "thein" * 60_000]
+    start = time.monotonic()
+    for word in [*words, "a" * 1_000_000]:
+        ids = library.encode(word, add_special_tokens=False).ids
+        assert list(struct.unpack(f"<{len(ids)}I", bpe.encode(word))) == ids
+    assert time.monotonic() - start < 100
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert kd_shards.shard_by_bytes(empty).collect() == [] and mixing.mix_sources(empty).collect() == []

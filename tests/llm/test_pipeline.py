@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import corpus_pipeline
 from ludex.llm import pipeline
 
 SCHEMA = "doc_id long, text string, lang string, source string"
@@ -36,3 +37,22 @@ def test_stages_handle_null_and_repeated_ids(spark, tmp_path):
     assert left(pipeline.drop_near_duplicates, spark, [(None, a), (3, near_a), (4, b), (5, near_b), (5, c)]) == Counter([(3, near_a), (4, b), (5, c)])
     mixed = left(pipeline.mix_sources, spark, rows)
     assert mixed.keys() == set(rows) and all(n <= mixed[r] <= 2 * n for r, n in Counter(rows).items())
+
+
+def test_columns_with_clashing_names_come_out_unchanged(spark, tmp_path):
+    extra = ["row", "time", "times", "drawn_by", "score", "group", "col", "label", "column_0"]
+    values = {(i, text(f"t{i}_")): tuple(f"{name}{i}" for name in extra) for i in range(12)}
+    docs = spark.createDataFrame([(i, t, "en", "a", *v) for (i, t), v in values.items()], SCHEMA + "".join(f", {name} string" for name in extra))
+    spark.createDataFrame([(i, i % 2) for i in range(12)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    for stage in (pipeline.keep_good_quality, pipeline.drop_exact_duplicates, pipeline.drop_near_duplicates, pipeline.mix_sources):
+        out = stage(spark, docs, str(tmp_path))
+        assert out.columns == docs.columns and out.count() > 0
+        assert all(values[r[0], r[1]] == tuple(r)[4:] for r in out.collect())
+
+
+def test_all_stages_on_few_and_no_documents(spark, tmp_path):
+    for name, rows in (("some", [(i, text(f"t{i}_"), "en", "a") for i in range(9)]), ("none", [])):
+        spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        found = corpus_pipeline.run(spark, f"{tmp_path}/{name}").collect()
+        assert {r["doc_id"] for r in found} == {r[0] for r in rows} and all(r["n_tokens"] > 100 for r in found)
