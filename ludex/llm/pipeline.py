@@ -45,7 +45,8 @@ def _one_of_each(docs: DataFrame, rows: DataFrame, groups: DataFrame, best: Colu
     ``groups`` has the group of each ``row``. Only numbers and ids are shuffled to choose.
     """
     ids = rows.select("row", _column(docs, "doc_id").alias("doc_id"))
-    chosen = ids.join(groups, "row").groupBy("group").agg(F.max_by("row", best).alias("row"))
+    # stored, so that Spark knows its size and shuffles the documents only where it is large
+    chosen = stored(ids.join(groups, "row").groupBy("group").agg(F.max_by("row", best).alias("row")).select("row"), "chosen-documents")
     return rows.join(chosen, "row", "left_semi").drop("row").toDF(*docs.columns)
 
 
@@ -79,8 +80,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     rows = _numbered(docs)
     drawn_by = F.coalesce("own_id", F.xxhash64("text"))
-    mix = mixing.mix_sources(_by_row(rows, docs), drawn_by=drawn_by).where("taken > 0").select(
-        F.col("doc_id").alias("row"), F.ceil(F.col("taken") / F.col("size")).cast("int").alias("times"))
+    mix = stored(mixing.mix_sources(_by_row(rows, docs), drawn_by=drawn_by).where("taken > 0").select(
+        F.col("doc_id").alias("row"), F.ceil(F.col("taken") / F.col("size")).cast("int").alias("times")), "mix-times")
     repeated = rows.join(mix, "row").select("*", F.explode(F.sequence(F.lit(1), "times")))
     return repeated.drop("row", "times", "col").toDF(*docs.columns)
 
