@@ -9,15 +9,17 @@ their files under a fresh folder inside the session's checkpoint directory.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.operators import cleaning, conform
-from ludex.plans import analytics, history, quality, report
+from ludex.plans import accounts, analytics, history, quality, ratings, records, report
 from ludex.sources.feeds import distinct_lines, player_lines, read_table, score_lines
 
 # Generation time printed by report jobs that are run without one.
-DEFAULT_RUN_TIME = "2024-07-01 00:00:00"
+DEFAULT_RUN_TIME = datetime(2024, 7, 1)
 
 
 def _stores(spark: SparkSession, root: str):
@@ -87,7 +89,7 @@ def join_scores_players(spark: SparkSession, root: str) -> DataFrame:
     return report.join_scores_players(scores, players)
 
 
-def summary_report(spark: SparkSession, root: str, run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
+def summary_report(spark: SparkSession, root: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     players, scores = _stores(spark, root)
     return report.summary_report(players, scores, run_time)
 
@@ -130,6 +132,31 @@ def score_outliers(spark: SparkSession, root: str) -> DataFrame:
     return analytics.score_outliers(read_table(spark, root, "score_store"))
 
 
+def game_records(spark: SparkSession, root: str) -> DataFrame:
+    """The record history of every game."""
+    return records.game_records(read_table(spark, root, "score_store"))
+
+
+def account_sharing(spark: SparkSession, root: str) -> DataFrame:
+    """Players whose sessions ran on two platforms at once."""
+    return accounts.account_sharing(read_table(spark, root, "score_store"))
+
+
+def player_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """One strength for every player over all games."""
+    return ratings.player_ratings(read_table(spark, root, "score_store"))
+
+
+def player_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Players of ``player_accounts`` with one email address, and the id to merge them into."""
+    return accounts.player_merge(read_table(spark, root, "player_accounts"))
+
+
+def complete_players(spark: SparkSession, root: str) -> DataFrame:
+    """The best known value of every player column over the store and all drops."""
+    return accounts.complete_players(player_lines(spark, root), read_table(spark, root, "player_store"))
+
+
 def approx_players_per_game(spark: SparkSession, root: str) -> DataFrame:
     return analytics.approx_players_per_game(read_table(spark, root, "score_store"))
 
@@ -402,7 +429,7 @@ def upsert_changes(spark: SparkSession, root: str) -> DataFrame:
     return quality.upsert_changes(players, scores, new_p, new_s, batch_p, batch_s)
 
 
-def write_report_text(spark: SparkSession, root: str, run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
+def write_report_text(spark: SparkSession, root: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Write the summary report to a text file in a new run folder and read it back."""
     from ludex.sources.report_text import read_report_text
     from ludex.sources.report_text import write_report_text as write_text
@@ -413,7 +440,7 @@ def write_report_text(spark: SparkSession, root: str, run_time: str = DEFAULT_RU
 
 
 @_empty_when_rejected("section_no int, line_no int, line string")
-def full_run(spark: SparkSession, root: str, run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
+def full_run(spark: SparkSession, root: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Create stores if absent, load both feeds, then write the report over the new stores."""
     from ludex.plans.load import run_load
     from ludex.sources.parts import read_stores
@@ -444,6 +471,23 @@ def replay_batches(spark: SparkSession, root: str) -> DataFrame:
     return read_stores(spark, stores)[1]
 
 
+def weekly_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The summary report after every weekly drop, in a new run folder."""
+    from ludex.plans import weekly
+    from ludex.sources.stores import new_run_folder
+    return weekly.weekly_reports(spark, player_lines(spark, root), score_lines(spark, root), _given_stores(root),
+                                 new_run_folder(spark, "weekly-reports"))
+
+
+def publish_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """A first publication of the stores in a new run folder; its sessions."""
+    from ludex.plans import warehouse
+    from ludex.sources.stores import new_run_folder
+    run = new_run_folder(spark, "warehouse")
+    warehouse.publish(spark, *_stores(spark, root), run)
+    return warehouse.published(spark, run, "sessions")
+
+
 def player_versions(spark: SparkSession, root: str) -> DataFrame:
     """Every version of each stored player over the weekly drops that :func:`replay_batches` commits."""
     by = history.DROP

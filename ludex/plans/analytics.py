@@ -20,8 +20,12 @@ from ludex.plans.report import scores_with_players
 
 
 def with_label(df: DataFrame, col: str) -> DataFrame:
-    """Replace ``col`` by its group label (rows with a null ``col`` are dropped)."""
-    labels = spelling_labels(df, col, "_label")
+    """Replace ``col`` by its group label (rows with a null ``col`` are dropped).
+
+    The labels are written and read back, so that Spark knows their size and can broadcast
+    them instead of moving all rows by ``col``.
+    """
+    labels = written(spelling_labels(df, col, "_label"), "labels")
     return df.join(labels, col, "inner").drop(col).withColumnRenamed("_label", col)
 
 

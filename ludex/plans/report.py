@@ -8,6 +8,8 @@ spelling, with map-side combine, then merged per collated value.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -106,10 +108,10 @@ def _shown(c: str) -> F.Column:
     return F.coalesce(F.col(c).cast("string"), F.lit("None"))
 
 
-def summary_report(players: DataFrame, scores: DataFrame, run_time: str) -> DataFrame:
+def summary_report(players: DataFrame, scores: DataFrame, run_time: datetime) -> DataFrame:
     """The five-section report as ``(section_no, line_no, line)``.
 
-    ``run_time`` is printed as the generation time (``yyyy-MM-dd HH:mm:ss``), which
+    ``run_time`` is printed as the generation time, to the second, which
     keeps the report reproducible.  Only aggregated rows reach the single
     ordering window at the end.
     """
@@ -138,7 +140,7 @@ def summary_report(players: DataFrame, scores: DataFrame, run_time: str) -> Data
         F.concat(_shown("platform"), F.lit(" : "), F.col("sessions").cast("string")),
     )
     header = spark.createDataFrame(
-        [(0, 0, RULE), (0, 1, TITLE), (0, 2, f"Generated: {run_time}"), (0, 3, RULE), (0, 4, "")],
+        [(0, 0, RULE), (0, 1, TITLE), (0, 2, f"Generated: {run_time:%Y-%m-%d %H:%M:%S}"), (0, 3, RULE), (0, 4, "")],
         "section_no int, pos bigint, line string",
     )
     closing = spark.createDataFrame([(6, 0, RULE)], "section_no int, pos bigint, line string")
