@@ -1,15 +1,20 @@
 """Personal data in texts: exact patterns, and a character tagger that adds what they miss.
 
-The tagger learns from the spans that the patterns find in a bounded sample of texts. It then
+The tagger learns from the spans that the patterns find in a bounded sample of texts, as they are and
+rewritten in ways that no pattern matches: card numbers with other separators or written twice, phone
+numbers without a plus sign, addresses with blanks around the at sign. It then
 reads overlapping windows around every digit and at sign of every text, as no kind of personal
 data here does without both. Spans decoded in different windows are reconciled over the whole
-text: the set of disjoint spans with the largest total probability stays.
+text: the set of disjoint spans with the largest total probability stays. What the tagger adds must
+also have the digits or letters of its kind, and card numbers their check digit.
 """
 
 from __future__ import annotations
 
 import hashlib
+import random
 import re
+import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
 
@@ -28,7 +33,7 @@ IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
-SURE = 0.95
+SURE = 0.8
 SHORTEST = 7
 Span = tuple[int, int, int]
 
@@ -64,6 +69,42 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(spans)
 
 
+def rewritten(text: str, spans: list[Span]) -> tuple[str, list[Span]]:
+    """``text`` with its disjoint spans written in unusual ways, and where they are now; the same for the same text."""
+    rng, parts, out, end, size = random.Random(zlib.crc32(text.encode("utf-8", "surrogatepass"))), [], [], 0, 0
+    for a, kind, b in spans:
+        if a < end:
+            continue
+        new = text[a:b]
+        if KINDS[kind] == "email":
+            new = new.replace("@", rng.choice([" @ ", " @", "@ "]))
+        elif KINDS[kind] == "card":
+            digits = re.sub("[^0-9]", "", new)
+            mark = rng.choice([".", "  ", "_", " - ", None])
+            new = f"{new} {new}" if mark is None else mark.join(digits[i:i + 4] for i in range(0, len(digits), 4))
+        elif KINDS[kind] == "phone":
+            new = rng.choice(["", "00"]) + new[1:]
+        parts += [text[end:a], new]
+        size += a - end
+        out.append((size, kind, size + len(new)))
+        size, end = size + len(new), b
+    return "".join(parts) + text[end:], out
+
+
+def plausible(found: str, kind: int) -> bool:
+    """Whether what the tagger found can be of its kind."""
+    digits = re.sub("[^0-9]", "", found)
+    if KINDS[kind] == "email":
+        return re.fullmatch(r"[^\s@]+ ?@ ?[^\s@]+\.[^\s@]*[A-Za-z0-9]", found) is not None
+    if KINDS[kind] == "card":
+        half = len(digits) // 2
+        number = digits[:half] if digits[:half] == digits[half:] else digits  # one written twice
+        return re.fullmatch("[0-9]{4,}([ ._-]{1,3}[0-9]+)*", found) is not None and 14 <= len(number) <= 19 and passes_luhn(number)
+    if KINDS[kind] == "phone":
+        return 10 <= len(digits) <= 15 and len(re.findall("[0-9]+", found)) >= 3
+    return False  # the pattern for IP addresses leaves none to add
+
+
 def windows_of(text: str) -> tuple[list[int], np.ndarray]:
     """Starts and character classes of the windows that hold a digit or an at sign."""
     if "@" not in text and not DIGIT.search(text):
@@ -75,19 +116,26 @@ def windows_of(text: str) -> tuple[list[int], np.ndarray]:
     return starts.tolist(), padded[starts[:, None] + np.arange(tagger.WINDOW)]
 
 
+def labelled_windows(text: str, spans: list[Span]) -> list[tuple[bytes, bytes]]:
+    """Character classes and tags of every window of a text that holds a digit or an at sign."""
+    starts, x = windows_of(text)
+    tags = np.zeros(len(text) + tagger.WINDOW, np.int8)
+    for a, kind, b in spans:
+        tags[a:b] = kind + 1
+    return [(c.astype(np.int8).tobytes(), tags[s:s + tagger.WINDOW].tobytes()) for s, c in zip(starts, x)]
+
+
 def learn(docs: DataFrame, most: int = 2000) -> dict | None:
     """Train the tagger on pattern spans in at most ``most`` texts with digits or at signs, chosen by hash.
 
-    At most eight windows of a text are used, so the sample is bounded. Returns None without any span.
+    At most eight windows of a text, and eight of its rewritten spans, are used, so the sample is bounded. Returns None without any span.
     """
     def labelled(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         rows = []
         for text in batch["text"].to_pylist():
-            starts, x = windows_of(text)
-            tags = np.zeros(len(text) + tagger.WINDOW, np.int64)
-            for a, kind, b in pattern_spans(text):
-                tags[a:b] = kind + 1
-            rows += [(c.astype(np.int8).tobytes(), tags[s:s + tagger.WINDOW].astype(np.int8).tobytes()) for s, c in list(zip(starts, x))[:8]]
+            spans = pattern_spans(text)
+            rows += labelled_windows(text, spans)[:8]
+            rows += [(x, y) for x, y in labelled_windows(*rewritten(text, spans)) if any(y)][:8]
         yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.binary()) for i in range(2)], ["x", "y"])
 
     chosen = docs.where(F.col("text").rlike("[0-9@]")).select(F.xxhash64("text").alias("order"), "text")
@@ -98,13 +146,23 @@ def learn(docs: DataFrame, most: int = 2000) -> dict | None:
 
 
 def decoded_spans(start: int, tags: np.ndarray, sure: np.ndarray) -> Iterator[tuple[Span, float]]:
-    """Runs of one tag in a window, with the sum of their probabilities where all are high."""
+    """Runs of one tag in a window, with the sum of their probabilities where these are high on average."""
     edges = np.flatnonzero(np.diff(np.r_[0, tags, 0]))
     for a, b in zip(edges, edges[1:]):
-        if tags[a] and b - a >= SHORTEST and sure[a:b].min() >= SURE:
+        if tags[a] and b - a >= SHORTEST and sure[a:b].mean() >= SURE:
             yield (start + int(a), int(tags[a]) - 1, start + int(b)), float(sure[a:b].sum())
 
 
+def joined(found: list[tuple[Span, float]]) -> list[tuple[Span, float]]:
+    """``found``, and what overlapping spans of one kind cover together, as a window can end within a span."""
+    found = sorted(set(found))
+    out = list(found)
+    for ((a, kind, b), score), ((c, other, d), more) in zip(found, found[1:]):
+        if kind == other and a < c < b < d:
+            out.append(((a, kind, d), score + more * (d - b) / (d - c)))
+    return out
+
+
 def tagged(texts: list[str], model: dict | None) -> list[list[tuple[Span, float]]]:
     """Spans that the tagger decodes in the windows of each text; windows of all texts share batches."""
     found: list[list[tuple[Span, float]]] = [[] for _ in texts]
@@ -116,7 +174,7 @@ def tagged(texts: list[str], model: dict | None) -> list[list[tuple[Span, float]
     for lo in range(0, len(places), 512):
         for (i, start), tags, sure in zip(places[lo:lo + 512], *tagger.decode(model, x[lo:lo + 512])):
             found[i] += decoded_spans(start, tags, sure)
-    return found
+    return [joined(spans) for spans in found]
 
 
 def reconcile(found: list[tuple[Span, float]]) -> list[Span]:
@@ -157,7 +215,8 @@ def find(docs: DataFrame, model: dict | None) -> DataFrame:
             rows = []
             for text, found in zip(texts, tagged(texts, shared.value)):
                 base = pattern_spans(text)
-                added = [(a, k, b) for a, k, b in reconcile(found) if all(b <= c or d <= a for c, _, d in base)]
+                free = [(s, p) for s, p in found if plausible(text[s[0]:s[2]], s[1]) and all(s[2] <= c or d <= s[0] for c, _, d in base)]
+                added = reconcile(free)
                 counts = [sum(k == i for _, k, _ in base) for i in range(len(KINDS))]
                 rows.append((*counts, hashlib.sha256(listed(base).encode()).hexdigest(), listed(base + added)))
             columns = [pa.array(c, pa.int64() if i < 4 else pa.string()) for i, c in enumerate(zip(*rows))]

@@ -107,3 +107,31 @@ def test_tagger_finds_held_out_spans():
 
 def test_reconcile_prefers_the_whole_span():
     assert personal_data.reconcile([((0, 1, 9), 8.0), ((0, 1, 20), 19.0), ((12, 1, 20), 7.0), ((30, 0, 40), 9.0)]) == [(0, 1, 20), (30, 0, 40)]
+
+
+def test_tagger_adds_what_patterns_miss(spark):
+    # invented people and numbers; 4111 1111 1111 1111 is a well-known test number
+    rng = random.Random(11)
+    card = "4111111111111111"
+
+    def known():
+        return rng.choice([f"{prose(rng, 1)[:-1]}.{rng.randint(1, 99)}@mail{rng.randint(1, 9)}.example", f"+1 (555) {rng.randint(100, 999)}-{rng.randint(1000, 9999)}",
+                           rng.choice([card, "4111 1111 1111 1111", "4111-1111-1111-1111"])])
+
+    rows = [(i, f"{prose(rng, 9)} {known()} {prose(rng, 9)} {rng.randint(1, 2030)} {prose(rng, 9)} {known()} end") for i in range(400)]
+    unusual = ["4111.1111.1111.1111", "4111_1111_1111_1111", f"{card} {card}", "ann.7 @ mail3.example", "1 (555) 234-5678"]
+    texts = [(f"{prose(rng, 9)} ", text, f" {prose(rng, 9)}") for text in unusual * 4]
+    clean = [f"{prose(rng, 9)} {rng.randint(1900, 2030)}-{rng.randint(10, 12)}-11 and {rng.random():.12f}, {rng.randint(1, 10**6)} of 12." for _ in range(30)]
+    more = [(1000 + i, "".join(t)) for i, t in enumerate(texts)] + [(2000 + i, t) for i, t in enumerate(clean)] + [(3000, None), (3000, None), (3001, "")]
+    schema = "doc_id long, text string"
+    got = personal_data.find(spark.createDataFrame(rows + more, schema), personal_data.learn(spark.createDataFrame(rows, schema))).collect()
+    assert len(got) == len(rows) + len(more)
+    spans = {r.doc_id: r.spans for r in got}
+    found = [spans[1000 + i].split(":")[1:] == [str(len(a)), str(len(a + b))] for i, (a, b, _) in enumerate(texts)]
+    assert np.mean(found) > 0.7 and all(any(found[i::5]) for i in range(5))
+    assert not any(spans[i] for i in spans if i >= 2000)
+    for r in got:
+        if r.doc_id < 400:
+            base = personal_data.pattern_spans(rows[r.doc_id][1])
+            assert set(personal_data.listed(base).split(",")) <= set(r.spans.split(","))
+    assert personal_data.find(spark.createDataFrame([], schema), None).count() == 0
