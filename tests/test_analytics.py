@@ -12,6 +12,7 @@ import pytest
 from ludex import jobs
 from ludex.plans import analytics
 from ludex.plans.load import load_drop_folders
+from ludex.sources.parts import read_stores
 from ludex.sources.stores import StoreSet, ensure_store_tables, new_run_folder, store_layout
 
 SCORES = "scores_id string, player_id bigint, game string, score int, duration_minutes int, " \
@@ -156,6 +157,6 @@ def test_load_starts_from_csv_files_and_keeps_dropped_lines(spark, tmp_path):
     done = load_drop_folders(spark, str(tmp_path), stores, f"{run}/new")
     assert set(done.counts) == {("players", "extracted", 3), ("players", "cleaned", 2), ("players", "loaded", 2),
                                 ("scores", "extracted", 2), ("scores", "cleaned", 1), ("scores", "loaded", 1)}
-    assert {r.username for r in spark.read.parquet(done.stores.players).collect()} == {"ann", "cy"}
+    assert {r.username for r in read_stores(spark, done.stores)[0].collect()} == {"ann", "cy"}
     assert [r.username for r in spark.read.parquet(f"{run}/new/rejected/players").collect()] == ["bob"]
     assert [r.score_id for r in spark.read.parquet(f"{run}/new/rejected/scores").collect()] == ["S2"]

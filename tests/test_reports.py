@@ -1,4 +1,3 @@
-from datetime import datetime
 import datetime
 from decimal import Decimal
 
@@ -45,7 +44,7 @@ def test_top_scores_ties_by_id_and_leaves_out_unknown_players(spark):
 
 def test_summary_report_layout(spark):
     players, scores = small_stores(spark)
-    lines = report.summary_report(players, scores, datetime(2024, 7, 1, 12)).orderBy("line_no").collect()
+    lines = report.summary_report(players, scores, datetime.datetime(2024, 7, 1, 12)).orderBy("line_no").collect()
     text = [r.line for r in lines]
     assert text[:5] == ["=" * 60, "Game score report", "Generated: 2024-07-01 12:00:00", "=" * 60, ""]
     assert text[5:10] == ["--- Totals ---", "Players : 6", "Scores : 6", "Games : 2", ""]
