@@ -27,3 +27,9 @@ def test_column_bounds(spark, tables):
     df = jobs.check_column_bounds(spark, tables)
     assert lines_are_dealt_out_first(df)
     assert sorted((r.line_no, r.column_name, r.value) for r in df.collect()) == [(2, "level", "x"), (3, "duration_minutes", "no")]
+
+
+def test_positive_scores(spark, tables):
+    df = jobs.filter_positive_scores(spark, tables)
+    assert lines_are_dealt_out_first(df)
+    assert [(r.line_no, r.score_id, r.score) for r in df.collect()] == [(2, "S1", 10.0)]
