@@ -39,3 +39,9 @@ def test_parsed_scores(spark, tables):
     df = jobs.parse_scores(spark, tables)
     assert lines_are_dealt_out_first(df)
     assert sorted((r.line_no, r.score) for r in df.collect()) == [(2, 10.0), (3, -1.0)]
+
+
+def test_scores_of_surviving_players(spark, tables):
+    df = jobs.drop_orphan_scores(spark, tables)
+    assert lines_are_dealt_out_first(df)
+    assert [(r.line_no, r.score_id, r.player_id) for r in df.collect()] == [(2, "S1", 1)]
