@@ -3,7 +3,7 @@ import pytest
 from ludex.operators.conform import BatchRejected
 from ludex.plans.load import committed_drops, replay_drops, run_load
 from ludex.sources.feeds import PLAYER_FIELDS, SCORE_FIELDS, as_lines
-from ludex.sources.parts import read_stores
+from ludex.sources.parts import open_stores, read_stores
 from ludex.sources.stores import StoreSet, ensure_store_tables, new_run_folder
 from tests.conftest import PLAYER_COLS, SCORE_COLS
 
@@ -63,3 +63,12 @@ def test_replay_resumes_after_the_last_committed_drop(spark):
     assert {tuple(r) for r in read_stores(spark, resumed)[1].collect()} == want
     # second drop's s1 hits S1 from the first drop: stored id kept, new values taken
     assert ("S1", 1, "G", 12) in {r[:4] for r in want}
+
+
+def test_a_replayed_drop_leaves_the_parts_of_the_stores_alone(spark):
+    players, scores = feeds(spark)
+    stores, run = empty_stores(spark), new_run_folder(spark, "test-replay")
+    replay_drops(spark, players, scores, stores, run)
+    given, first = open_stores(spark, stores)["scores"], open_stores(spark, committed_drops(spark, run)[1])["scores"]
+    assert first.parts == given.parts and len(first.changes) == 1
+    assert [tuple(r)[:4] for r in first.read(spark).collect()] == [("S1", 1, "g", 10)]
