@@ -72,3 +72,12 @@ def test_a_replayed_drop_leaves_the_parts_of_the_stores_alone(spark):
     given, first = open_stores(spark, stores)["scores"], open_stores(spark, committed_drops(spark, run)[1])["scores"]
     assert first.parts == given.parts and len(first.changes) == 1
     assert [tuple(r)[:4] for r in first.read(spark).collect()] == [("S1", 1, "g", 10)]
+
+
+def test_restarting_a_finished_replay_writes_no_stores(spark):
+    players, scores = feeds(spark)
+    stores, run = empty_stores(spark), new_run_folder(spark, "test-replay")
+    replay_drops(spark, players, scores, stores, run, stop_after=1)
+    finished = replay_drops(spark, players, scores, stores, run)
+    assert replay_drops(spark, players, scores, stores, run) == finished
+    assert not open_stores(spark, finished[0])["scores"].changes
