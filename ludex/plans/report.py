@@ -90,75 +90,64 @@ RULE = "=" * 60
 TITLE = "Game score report"
 
 
-def _section(no: int, heading: str, body: DataFrame | None) -> DataFrame:
-    """Section rows ``(section_no, pos, line)``: heading, body lines in ``pos`` order, blank."""
-    spark = (body.sparkSession if body is not None else None)
-    head = spark.createDataFrame([(no, 0, f"--- {heading} ---")], "section_no int, pos bigint, line string")
-    tail = spark.createDataFrame([(no, 1 << 40, "")], "section_no int, pos bigint, line string")
-    return head.unionByName(body.select(F.lit(no).alias("section_no"), "pos", "line")).unionByName(tail)
+SECTIONS = ("Totals", "Top 5 scores", "Mean score per game", "Players per country", "Sessions per platform")
 
 
 def _ranked_lines(df: DataFrame, label: str, measure: str, text: F.Column) -> DataFrame:
-    """Lines ordered by measure descending, ties by label ascending with nulls last."""
-    order = Window.orderBy(F.col(measure).desc(), F.col(label).asc_nulls_last())
-    return df.select(F.row_number().over(order).cast("bigint").alias("pos"), text.alias("line"))
+    """Lines of each report ordered by measure descending, ties by label ascending with nulls last."""
+    order = Window.partitionBy("report").orderBy(F.col(measure).desc(), F.col(label).asc_nulls_last())
+    return df.select("report", F.row_number().over(order).cast("bigint").alias("pos"), text.alias("line"))
 
 
 def _shown(c: str) -> F.Column:
     return F.coalesce(F.col(c).cast("string"), F.lit("None"))
 
 
+def report_lines(totals: DataFrame, top: DataFrame, means: DataFrame, countries: DataFrame, platforms: DataFrame,
+                 times: dict[int, datetime]) -> DataFrame:
+    """Any number of reports as ``(report, section_no, line_no, line)``.
+
+    ``times`` has the number and the generation time of each report. The tables are the results of
+    the functions above with the number of their report in ``report``. Only these aggregated rows
+    reach the ordering windows.
+    """
+    fixed = []
+    for n, time in times.items():
+        fixed += [(n, 0, pos, line) for pos, line in enumerate((RULE, TITLE, f"Generated: {time:%Y-%m-%d %H:%M:%S}", RULE, ""))]
+        for no, heading in enumerate(SECTIONS, 1):
+            fixed += [(n, no, 0, f"--- {heading} ---"), (n, no, 1 << 40, "")]
+        fixed.append((n, len(SECTIONS) + 1, 0, RULE))
+    body = totals.sparkSession.createDataFrame(fixed, "report int, section_no int, pos bigint, line string")
+    bodies = (
+        totals.select("report", F.posexplode(F.array(
+            F.concat(F.lit("Players : "), F.col("players").cast("string")),
+            F.concat(F.lit("Scores : "), F.col("scores").cast("string")),
+            F.concat(F.lit("Games : "), F.col("games").cast("string")))).alias("pos", "line")).withColumn("pos", F.col("pos") + 1),
+        top.select("report", F.col("rank").alias("pos"), F.concat(
+            F.col("rank").cast("string"), F.lit(". "), _shown("username"), F.lit(" | "),
+            _shown("game"), F.lit(" | "), F.col("score").cast("string")).alias("line")),
+        _ranked_lines(means, "game", "avg_score",
+                      F.concat(_shown("game"), F.lit(" : "), mean_to_one_place(F.col("avg_score")))),
+        _ranked_lines(countries, "country", "players",
+                      F.concat(_shown("country"), F.lit(" : "), F.col("players").cast("string"))),
+        _ranked_lines(platforms, "platform", "sessions",
+                      F.concat(_shown("platform"), F.lit(" : "), F.col("sessions").cast("string"))),
+    )
+    for no, lines in enumerate(bodies, 1):
+        body = body.unionByName(lines.select("report", F.lit(no).alias("section_no"), F.col("pos").cast("bigint").alias("pos"), "line"))
+    order = Window.partitionBy("report").orderBy("section_no", "pos")
+    return body.select("report", "section_no", F.row_number().over(order).cast("int").alias("line_no"), "line")
+
+
 def summary_report(players: DataFrame, scores: DataFrame, run_time: datetime) -> DataFrame:
     """The five-section report as ``(section_no, line_no, line)``.
 
     ``run_time`` is printed as the generation time, to the second, which
-    keeps the report reproducible.  Only aggregated rows reach the single
-    ordering window at the end.
+    keeps the report reproducible.
     """
-    spark = players.sparkSession
-    totals = total_counts(players, scores)
-    tot_lines = totals.select(F.explode(F.array(
-        F.struct(F.lit(1).cast("bigint").alias("pos"), F.concat(F.lit("Players : "), F.col("players").cast("string")).alias("line")),
-        F.struct(F.lit(2).cast("bigint").alias("pos"), F.concat(F.lit("Scores : "), F.col("scores").cast("string")).alias("line")),
-        F.struct(F.lit(3).cast("bigint").alias("pos"), F.concat(F.lit("Games : "), F.col("games").cast("string")).alias("line")),
-    )).alias("l")).select("l.*")
-    top = top_scores(scores, players).select(
-        F.col("rank").cast("bigint").alias("pos"),
-        F.concat(F.col("rank").cast("string"), F.lit(". "), _shown("username"), F.lit(" | "),
-                 _shown("game"), F.lit(" | "), F.col("score").cast("string")).alias("line"),
-    )
-    means = _ranked_lines(
-        avg_score_by_game(scores), "game", "avg_score",
-        F.concat(_shown("game"), F.lit(" : "), mean_to_one_place(F.col("avg_score"))),
-    )
-    countries = _ranked_lines(
-        players_by_country(players), "country", "players",
-        F.concat(_shown("country"), F.lit(" : "), F.col("players").cast("string")),
-    )
-    platforms = _ranked_lines(
-        sessions_by_platform(scores), "platform", "sessions",
-        F.concat(_shown("platform"), F.lit(" : "), F.col("sessions").cast("string")),
-    )
-    header = spark.createDataFrame(
-        [(0, 0, RULE), (0, 1, TITLE), (0, 2, f"Generated: {run_time:%Y-%m-%d %H:%M:%S}"), (0, 3, RULE), (0, 4, "")],
-        "section_no int, pos bigint, line string",
-    )
-    closing = spark.createDataFrame([(6, 0, RULE)], "section_no int, pos bigint, line string")
-    body = (
-        header
-        .unionByName(_section(1, "Totals", tot_lines))
-        .unionByName(_section(2, "Top 5 scores", top))
-        .unionByName(_section(3, "Mean score per game", means))
-        .unionByName(_section(4, "Players per country", countries))
-        .unionByName(_section(5, "Sessions per platform", platforms))
-        .unionByName(closing)
-    )
-    order = Window.orderBy("section_no", "pos")
-    return body.select(
-        F.col("section_no").cast("int"),
-        F.row_number().over(order).cast("int").alias("line_no"),
-        "line",
-    )
+    parts = (total_counts(players, scores), top_scores(scores, players), avg_score_by_game(scores),
+             players_by_country(players), sessions_by_platform(scores))
+    return report_lines(*[df.withColumn("report", F.lit(0)) for df in parts], {0: run_time}).drop("report")
 
 
 # SQL (DuckDB dialect) stating the same results over the stored tables, an independent check
