@@ -1,16 +1,33 @@
 """The cleaning state of a stream keeps what a micro-batch brought, so that it is cleaned once."""
 
 from ludex.sources.feeds import PLAYER_FIELDS, SCORE_FIELDS, as_lines
-from ludex.sources.stores import new_run_folder
+from ludex.sources.parts import read_stores
+from ludex.sources.stores import StoreSet, ensure_store_tables, new_run_folder
+from ludex.streaming import steps
 from ludex.streaming.incremental import CleaningState
 from tests.conftest import players_df, scores_df
 
 
+def lines(spark):
+    """Made-up lines of one player and two scores, with one repeated id each."""
+    players = players_df(spark, [(2, "1", "ann", None, None, None, "1"), (3, "1", "bob", None, None, None, "1")])
+    scores = scores_df(spark, [(i, s, "1", "Go", "5", "1", None, "PC") for i, s in enumerate(["S1", "S1", "S2"], 2)])
+    return as_lines(players, PLAYER_FIELDS), as_lines(scores, SCORE_FIELDS)
+
+
 def test_new_lines_are_written_once_and_reused(spark):
     state = CleaningState(spark, f"{new_run_folder(spark, 'test-state')}/state")
-    players = as_lines(players_df(spark, [(2, "1", "ann", None, None, None, "1"), (3, "1", "bob", None, None, None, "1")]), PLAYER_FIELDS)
-    scores = as_lines(scores_df(spark, [(i, s, "1", "Go", "5", "1", None, "PC") for i, s in enumerate(["S1", "S1", "S2"], 2)]), SCORE_FIELDS)
-    first = state.advance(players, scores, 0)
+    first = state.advance(*lines(spark), 0)
     assert sorted((r.score_id, r.username) for r in first.collect()) == [("S1", "ann"), ("S2", "ann")]
     assert spark.read.parquet(f"{state.folder}/new_scores").count() == 2
-    assert state.advance(players, scores, 1).count() == 0
+    assert state.advance(*lines(spark), 1).count() == 0
+
+
+def test_loaded_scores_of_one_micro_batch(spark):
+    run = new_run_folder(spark, "test-state")
+    given, state = StoreSet(f"{run}/players", f"{run}/scores"), CleaningState(spark, f"{run}/state")
+    ensure_store_tables(spark, given)
+    steps.load_scores(given)(state, *lines(spark), 0)
+    rows = read_stores(spark, steps.loaded_stores(state, given))[1].collect()
+    assert sorted((r.scores_id, r.score) for r in rows) == [("S1", 5), ("S2", 5)]
+    assert spark.read.parquet(f"{state.folder}/new_scores").count() == 2
