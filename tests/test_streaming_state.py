@@ -31,3 +31,9 @@ def test_loaded_scores_of_one_micro_batch(spark):
     rows = read_stores(spark, steps.loaded_stores(state, given))[1].collect()
     assert sorted((r.scores_id, r.score) for r in rows) == [("S1", 5), ("S2", 5)]
     assert spark.read.parquet(f"{state.folder}/new_scores").count() == 2
+
+
+def test_platforms_of_one_micro_batch(spark):
+    state = CleaningState(spark, f"{new_run_folder(spark, 'test-state')}/state")
+    assert [tuple(r) for r in steps.sessions_by_platform(state, *lines(spark), 0).collect()] == [("PC", 2)]
+    assert spark.read.parquet(f"{state.folder}/new_scores").count() == 2
