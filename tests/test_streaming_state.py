@@ -37,3 +37,10 @@ def test_platforms_of_one_micro_batch(spark):
     state = CleaningState(spark, f"{new_run_folder(spark, 'test-state')}/state")
     assert [tuple(r) for r in steps.sessions_by_platform(state, *lines(spark), 0).collect()] == [("PC", 2)]
     assert spark.read.parquet(f"{state.folder}/new_scores").count() == 2
+
+
+def test_top_scores_of_one_micro_batch(spark):
+    state = CleaningState(spark, f"{new_run_folder(spark, 'test-state')}/state")
+    best = steps.top_scores(state, *lines(spark), 0).orderBy("rank").collect()
+    assert [tuple(r) for r in best] == [(1, "S1", "ann", "Go", 5), (2, "S2", "ann", "Go", 5)]
+    assert spark.read.parquet(f"{state.folder}/new_scores").count() == 2
