@@ -39,15 +39,25 @@ def _by_row(rows: DataFrame, docs: DataFrame) -> DataFrame:
     return rows.select(F.col("row").alias("doc_id"), "text", _column(docs, "source").alias("source"), _column(docs, "doc_id").alias("own_id"))
 
 
+def _chosen(docs: DataFrame, rows: DataFrame, picks: DataFrame) -> DataFrame:
+    """The documents, in their own columns, that ``picks`` names by ``row``, once for each ``copy`` of it.
+
+    The picks are packed into words of 64 rows each. So they take one bit for each document and can
+    always be broadcast, and texts are never shuffled, however many there are.
+    """
+    word = F.shiftright("row", 6).alias("word")
+    bits = stored(picks.groupBy("copy", word).agg(F.expr("bit_or(shiftleft(1L, cast(row % 64 as int)))").alias("bits")), "chosen-documents")
+    found = rows.select("*", word).join(F.broadcast(bits), "word").where("getbit(bits, cast(row % 64 as int)) = 1")
+    return found.drop("row", "word", "copy", "bits").toDF(*docs.columns)
+
+
 def _one_of_each(docs: DataFrame, rows: DataFrame, groups: DataFrame, best: Column) -> DataFrame:
     """The documents, in their own columns, with the greatest ``best`` of every group.
 
     ``groups`` has the group of each ``row``. Only numbers and ids are shuffled to choose.
     """
     ids = rows.select("row", _column(docs, "doc_id").alias("doc_id"))
-    # stored, so that Spark knows its size and shuffles the documents only where it is large
-    chosen = stored(ids.join(groups, "row").groupBy("group").agg(F.max_by("row", best).alias("row")).select("row"), "chosen-documents")
-    return rows.join(chosen, "row", "left_semi").drop("row").toDF(*docs.columns)
+    return _chosen(docs, rows, ids.join(groups, "row").groupBy("group").agg(F.max_by("row", best).alias("row")).select("row", F.lit(1).alias("copy")))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,10 +90,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     rows = _numbered(docs)
     drawn_by = F.coalesce("own_id", F.xxhash64("text"))
-    mix = stored(mixing.mix_sources(_by_row(rows, docs), drawn_by=drawn_by).where("taken > 0").select(
-        F.col("doc_id").alias("row"), F.ceil(F.col("taken") / F.col("size")).cast("int").alias("times")), "mix-times")
-    repeated = rows.join(mix, "row").select("*", F.explode(F.sequence(F.lit(1), "times")))
-    return repeated.drop("row", "times", "col").toDF(*docs.columns)
+    times = F.ceil(F.col("taken") / F.col("size")).cast("int")
+    return _chosen(docs, rows, mixing.mix_sources(_by_row(rows, docs), drawn_by=drawn_by).where("taken > 0").select(
+        F.col("doc_id").alias("row"), F.explode(F.sequence(F.lit(1), times)).alias("copy")))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

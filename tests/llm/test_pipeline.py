@@ -39,6 +39,21 @@ def test_stages_handle_null_and_repeated_ids(spark, tmp_path):
     assert mixed.keys() == set(rows) and all(n <= mixed[r] <= 2 * n for r, n in Counter(rows).items())
 
 
+def test_choosing_documents_never_shuffles_texts(spark):
+    docs = spark.range(0, 500, 1, 7).selectExpr("id as doc_id", "concat('made-up text ', id) as text")
+    rows = pipeline._numbered(docs)
+    picks = rows.where("column_0 % 3 = 0").selectExpr("row", "explode(sequence(1, if(column_0 % 2 = 0, 2, 1))) as copy")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if every table were large
+    try:
+        found = pipeline._chosen(docs, rows, picks)
+        assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+        got = Counter(r["doc_id"] for r in found.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert got == {i: 2 if i % 2 == 0 else 1 for i in range(0, 500, 3)}
+
+
 def test_columns_with_clashing_names_come_out_unchanged(spark, tmp_path):
     extra = ["row", "time", "times", "drawn_by", "score", "group", "col", "label", "column_0"]
     values = {(i, text(f"t{i}_")): tuple(f"{name}{i}" for name in extra) for i in range(12)}
