@@ -3,8 +3,9 @@
 import pytest
 
 from ludex import jobs
+from ludex.sources import feeds
 from ludex.sources.stores import new_run_folder
-from tests.conftest import PLAYER_COLS, SCORE_COLS
+from tests.conftest import PLAYER_COLS, SCORE_COLS, scores_df
 
 
 @pytest.fixture(scope="module")
@@ -45,3 +46,10 @@ def test_scores_of_surviving_players(spark, tables):
     df = jobs.drop_orphan_scores(spark, tables)
     assert lines_are_dealt_out_first(df)
     assert [(r.line_no, r.score_id, r.player_id) for r in df.collect()] == [(2, "S1", 1)]
+
+
+def test_no_task_gets_more_lines_than_it_can_hold(spark, monkeypatch):
+    monkeypatch.setattr(feeds, "LINES_PER_TASK", 50)
+    lines = scores_df(spark, [(i // 2, f"S{i // 2}", "1", "g", "5", "1", None, None) for i in range(2000)])
+    kept = feeds.distinct_lines(lines)
+    assert kept.rdd.getNumPartitions() == 41 and kept.count() == 1000
