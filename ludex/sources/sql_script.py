@@ -23,13 +23,16 @@ def _literal(column: str, kind: str) -> Column:
     return F.coalesce(text, F.lit("NULL"))
 
 
-def upsert_statement(rows: DataFrame, table: str, columns: tuple[str, ...], fixed: tuple[str, ...]) -> Column:
-    """One ``INSERT ... ON DUPLICATE KEY UPDATE`` per row, which leaves ``fixed`` columns of a stored row alone."""
+def value_list(rows: DataFrame, columns: tuple[str, ...]) -> Column:
+    """The values of a row as its statement lists them."""
     kinds = dict(rows.dtypes)
+    return F.concat_ws(", ", *[_literal(c, kinds[c]) for c in columns])
+
+
+def upsert_statement(values: Column, table: str, columns: tuple[str, ...], fixed: tuple[str, ...]) -> Column:
+    """One ``INSERT ... ON DUPLICATE KEY UPDATE`` per list of values, which leaves ``fixed`` columns of a stored row alone."""
     updates = ", ".join(f"{c} = VALUES({c})" for c in columns if c not in fixed)
-    return F.concat(F.lit(f"INSERT INTO {table} ({', '.join(columns)}) VALUES ("),
-                    F.concat_ws(", ", *[_literal(c, kinds[c]) for c in columns]),
-                    F.lit(f") ON DUPLICATE KEY UPDATE {updates};"))
+    return F.concat(F.lit(f"INSERT INTO {table} ({', '.join(columns)}) VALUES ("), values, F.lit(f") ON DUPLICATE KEY UPDATE {updates};"))
 
 
 def numbered(df: DataFrame, order: list[str], name: str) -> DataFrame:
@@ -49,13 +52,15 @@ def numbered(df: DataFrame, order: list[str], name: str) -> DataFrame:
 def upsert_script(players: DataFrame, scores: DataFrame, folder: str) -> DataFrame:
     """Write the upserts of conformed batches, players before scores, as a script that applies in one transaction.
 
-    Both batches carry their file position. The text files in ``folder``, taken in the order of
-    their names, are the script. Returns its upserts as ``statement_no, statement``.
+    Both batches carry their file position. The text files in ``folder``, unzipped in the order of
+    their names, are the script. Returns its upserts as ``statement_no, statement``. Rows are moved
+    and kept with their values only, since the rest of a statement is the same for a whole table.
     """
-    parts = [
-        players.select(F.lit(0).alias("_table"), *POSITION, upsert_statement(players, "players", PLAYER_COLUMNS, ("player_id",)).alias("statement")),
-        scores.select(F.lit(1).alias("_table"), *POSITION, upsert_statement(scores, "scores", SCORE_COLUMNS, ("scores_id", "player_id")).alias("statement"))]
-    script = written(numbered(parts[0].unionByName(parts[1]), ["_table", *POSITION], "statement_no").select("statement_no", "statement"), "statements")
-    frame = script.sparkSession.createDataFrame([(0, "START TRANSACTION;"), (2**62, "COMMIT;")], "statement_no bigint, statement string")
-    script.unionByName(frame).orderBy("statement_no").select("statement").write.text(folder)
-    return script
+    parts = [players.select(F.lit(0).alias("_table"), *POSITION, value_list(players, PLAYER_COLUMNS).alias("values")),
+             scores.select(F.lit(1).alias("_table"), *POSITION, value_list(scores, SCORE_COLUMNS).alias("values"))]
+    rows = numbered(parts[0].unionByName(parts[1]), ["_table", *POSITION], "statement_no").select("statement_no", "_table", "values")
+    statement = F.when(F.col("_table") == 0, upsert_statement(F.col("values"), "players", PLAYER_COLUMNS, ("player_id",))).when(
+        F.col("_table") == 1, upsert_statement(F.col("values"), "scores", SCORE_COLUMNS, ("scores_id", "player_id"))).otherwise(F.col("values"))
+    frame = rows.sparkSession.createDataFrame([(0, 2, "START TRANSACTION;"), (2**62, 2, "COMMIT;")], "statement_no bigint, _table int, values string")
+    rows.unionByName(frame).orderBy("statement_no").select(statement.alias("statement")).write.option("compression", "gzip").text(folder)
+    return rows.select("statement_no", statement.alias("statement"))

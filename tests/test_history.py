@@ -88,6 +88,7 @@ def test_script_quotes_text_and_applies_in_one_transaction(spark):
         "duration_minutes = VALUES(duration_minutes), played_at = VALUES(played_at), platform = VALUES(platform);")
     lines = [r.value for r in spark.read.text(folder).collect()]
     assert {"START TRANSACTION;", "COMMIT;"} < set(lines) and len(lines) == 5
+    assert all(name.endswith(".txt.gz") for name in spark.read.text(folder).inputFiles())
 
 
 def test_numbers_follow_the_order_over_many_partitions(spark):
