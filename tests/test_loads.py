@@ -4,7 +4,7 @@ from ludex.operators.conform import BatchRejected
 from ludex.plans.load import committed_drops, replay_drops, run_load
 from ludex.sources.feeds import PLAYER_FIELDS, SCORE_FIELDS, as_lines
 from ludex.sources.parts import open_stores, read_stores
-from ludex.sources.stores import StoreSet, ensure_store_tables, new_run_folder
+from ludex.sources.stores import StoreSet, ensure_store_tables, exists, new_run_folder
 from tests.conftest import PLAYER_COLS, SCORE_COLS
 
 
@@ -40,6 +40,17 @@ def test_load_then_rerun_changes_nothing(spark):
     assert first.counts == second.counts
 
 
+def test_copies_of_lines_count_once_and_are_not_written(spark):
+    players, scores = feeds(spark)
+    run = new_run_folder(spark, "test-counts")
+    stores = StoreSet(f"{run}/p", f"{run}/s")
+    ensure_store_tables(spark, stores)
+    counts = run_load(spark, players.union(players), scores.union(scores), stores, f"{run}/load").counts
+    assert {(table, stage): n for table, stage, n in counts if stage != "loaded"} == {
+        ("players", "extracted"): 2, ("players", "cleaned"): 2, ("scores", "extracted"): 3, ("scores", "cleaned"): 3}
+    assert not exists(spark, f"{run}/load/_lines")
+
+
 def test_bad_batch_writes_nothing(spark):
     players, scores = feeds(spark, bad=True)
     stores = empty_stores(spark)

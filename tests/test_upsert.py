@@ -1,5 +1,7 @@
 import datetime
 
+from pyspark.sql import functions as F
+
 from ludex.operators import upsert
 
 P = "player_id bigint, username string, email string, registration_date date, country string, level int"
@@ -41,3 +43,15 @@ def test_stored_spellings_of_one_key_merge_whatever_the_batch(spark):
         batch = spark.createDataFrame([(f"s{i}", i, "h", i, None, None, None, 1, "f", i) for i in range(n)], SB)
         out = [r for r in upsert.upsert_scores(target, batch).collect() if r.scores_id in ("A1", "a1")]
         assert [(r.scores_id, r.player_id) for r in out] == [("A1", 1)]
+
+
+def test_plain_ids_merge_alike_in_lower_case(spark):
+    columns = "scores_id string, player_id bigint, game string, score int, duration_minutes int, played_at timestamp_ntz, platform string"
+    stored = spark.createDataFrame([("Ab1", 1, "g", 5, 1, None, None), ("c-2", 2, "g", 6, 1, None, None)], columns)
+    batch = spark.createDataFrame([(1, "f", n, i, 9, "h", n, None, None, None) for n, i in enumerate(["aB1", "AB1", "d", "D"])],
+                                  "batch_no int, file_name string, line_no int, " + columns)
+    assert upsert.only_plain_ids(stored, batch)
+    assert not upsert.only_plain_ids(stored, batch.withColumn("scores_id", F.concat("scores_id", F.lit("\u00e9"))))
+    merged = upsert.upsert_scores(stored, batch, plain=True)
+    assert sorted(merged.collect()) == sorted(upsert.upsert_scores(stored, batch).collect())
+    assert {(r.scores_id, r.player_id, r.score) for r in merged.collect()} == {("Ab1", 1, 1), ("c-2", 2, 6), ("d", 9, 3)}
