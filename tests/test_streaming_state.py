@@ -1,5 +1,6 @@
 """The cleaning state of a stream keeps what a micro-batch brought, so that it is cleaned once."""
 
+from ludex.operators.dedup import keep_first
 from ludex.sources.feeds import PLAYER_FIELDS, SCORE_FIELDS, as_lines
 from ludex.sources.parts import read_stores
 from ludex.sources.stores import StoreSet, ensure_store_tables, new_run_folder
@@ -44,3 +45,15 @@ def test_top_scores_of_one_micro_batch(spark):
     best = steps.top_scores(state, *lines(spark), 0).orderBy("rank").collect()
     assert [tuple(r) for r in best] == [(1, "S1", "ann", "Go", 5), (2, "S2", "ann", "Go", 5)]
     assert spark.read.parquet(f"{state.folder}/new_scores").count() == 2
+
+
+def test_first_lines_are_not_shuffled_again_to_compare_their_keys(spark):
+    seen = spark.createDataFrame([("S2",)], "score_id string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        new = keep_first(lines(spark)[1], "score_id").join(seen, "score_id", "left_anti")
+        plan = new._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange hashpartitioning") == 2  # one for the lines, one for the keys
+    assert [r.score_id for r in new.collect()] == ["S1"]
