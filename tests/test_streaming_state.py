@@ -2,7 +2,7 @@
 
 from ludex.operators.dedup import keep_first
 from ludex.sources.feeds import PLAYER_FIELDS, SCORE_FIELDS, as_lines
-from ludex.sources.parts import read_stores
+from ludex.sources.parts import open_stores, read_stores
 from ludex.sources.stores import StoreSet, ensure_store_tables, new_run_folder
 from ludex.streaming import steps
 from ludex.streaming.incremental import CleaningState
@@ -57,3 +57,15 @@ def test_first_lines_are_not_shuffled_again_to_compare_their_keys(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert plan.count("Exchange hashpartitioning") == 2  # one for the lines, one for the keys
     assert [r.score_id for r in new.collect()] == ["S1"]
+
+
+def test_loaded_scores_wait_beside_the_stores(spark):
+    run = new_run_folder(spark, "test-state")
+    given, state = StoreSet(f"{run}/players", f"{run}/scores"), CleaningState(spark, f"{run}/state")
+    ensure_store_tables(spark, given)
+    for epoch in (0, 1):
+        steps.load_scores(given)(state, *lines(spark), epoch)
+    now = open_stores(spark, steps._stores_before(state, given, 2))["scores"]
+    assert now.parts == open_stores(spark, given)["scores"].parts and len(now.changes) == 2
+    assert sorted(r.scores_id for r in now.read(spark).collect()) == ["S1", "S2"]
+    assert not open_stores(spark, steps.loaded_stores(state, given))["scores"].changes
