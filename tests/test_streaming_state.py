@@ -69,3 +69,12 @@ def test_loaded_scores_wait_beside_the_stores(spark):
     assert now.parts == open_stores(spark, given)["scores"].parts and len(now.changes) == 2
     assert sorted(r.scores_id for r in now.read(spark).collect()) == ["S1", "S2"]
     assert not open_stores(spark, steps.loaded_stores(state, given))["scores"].changes
+
+
+def test_hours_need_few_columns_of_the_lines(spark):
+    state = CleaningState(spark, f"{new_run_folder(spark, 'test-state')}/state")
+    scores = scores_df(spark, [(i, s, "1", "Go", "5", "1", t, "PC") for i, (s, t) in enumerate(
+        [("S1", "2024-01-01 10:20:00"), ("S1", "2024-01-01 11:00:00"), ("S2", "2024-01-01 10:40:00")], 2)])
+    assert steps.hourly_sessions(state, lines(spark)[0], as_lines(scores, SCORE_FIELDS), 0).count() == 0
+    assert [r.sessions for r in steps.open_hours(state).collect()] == [2]
+    assert not {"game", "platform", "player_id"} & set(spark.read.parquet(f"{state.folder}/new_lines").columns)
