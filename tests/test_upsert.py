@@ -3,6 +3,8 @@ import datetime
 from pyspark.sql import functions as F
 
 from ludex.operators import upsert
+from ludex.sources.parts import part_of
+from ludex.sources.stores import SCORE_SCHEMA
 
 P = "player_id bigint, username string, email string, registration_date date, country string, level int"
 S = "scores_id string, player_id bigint, game string, score int, duration_minutes int, " \
@@ -55,3 +57,13 @@ def test_plain_ids_merge_alike_in_lower_case(spark):
     merged = upsert.upsert_scores(stored, batch, plain=True)
     assert sorted(merged.collect()) == sorted(upsert.upsert_scores(stored, batch).collect())
     assert {(r.scores_id, r.player_id, r.score) for r in merged.collect()} == {("Ab1", 1, 1), ("c-2", 2, 6), ("d", 9, 3)}
+
+
+def test_rows_are_shuffled_once_to_merge_them_into_parts(spark):
+    stored = spark.createDataFrame([("S1", 1, "g", 1, 1, None, None), ("S2", 1, "g", 1, 1, None, None)], SCORE_SCHEMA)
+    batch = spark.createDataFrame([(1, "f", 2, "s1", 9, "h", 5, None, None, None)], "batch_no int, file_name string, line_no int, " + ", ".join(
+        f"{f.name} {f.dataType.simpleString()}" for f in SCORE_SCHEMA))
+    merged = upsert.upsert_scores(stored, batch, plain=True, part=part_of("scores", 16, F.col("scores_id")))
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted(tuple(r)[:4] for r in merged.collect()) == [("S1", 1, "h", 5), ("S2", 1, "g", 1)]
+    assert merged.select("part").join(stored.select(part_of("scores", 16, F.col("scores_id")).alias("part")), "part", "left_anti").isEmpty()
