@@ -92,3 +92,11 @@ def test_restarting_a_finished_replay_writes_no_stores(spark):
     finished = replay_drops(spark, players, scores, stores, run)
     assert replay_drops(spark, players, scores, stores, run) == finished
     assert not open_stores(spark, finished[0])["scores"].changes
+
+
+def test_history_is_packed_tightly(spark):
+    players, scores = feeds(spark)
+    run = new_run_folder(spark, "test-history")
+    run_load(spark, players, scores, empty_stores(spark), run, history=True)
+    files = spark.read.parquet(f"{run}/history").inputFiles()
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
