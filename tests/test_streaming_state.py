@@ -78,3 +78,22 @@ def test_hours_need_few_columns_of_the_lines(spark):
     assert steps.hourly_sessions(state, lines(spark)[0], as_lines(scores, SCORE_FIELDS), 0).count() == 0
     assert [r.sessions for r in steps.open_hours(state).collect()] == [2]
     assert not {"game", "platform", "player_id"} & set(spark.read.parquet(f"{state.folder}/new_lines").columns)
+
+
+def test_scores_below_the_ranking_are_not_kept(spark):
+    """Made-up scores: five of a known player, and some of a player whose line comes last."""
+    state = CleaningState(spark, f"{new_run_folder(spark, 'test-state')}/state")
+    players = as_lines(players_df(spark, [(2, "1", "ann", None, None, None, "1"), (3, "2", "bob", None, None, None, "1")]), PLAYER_FIELDS)
+
+    def batch(epoch, line, rows):
+        scores = scores_df(spark, [(100 * epoch + i, s, p, "Go", n, "1", None, "PC") for i, (s, p, n) in enumerate(rows, 2)])
+        best = steps.top_scores(state, players.where(f"line_no = {line}"), as_lines(scores, SCORE_FIELDS), epoch)
+        return [(r.scores_id, r.username, r.score) for r in best.orderBy("rank").collect()]
+
+    first = [(f"S{n}", "ann", n) for n in (15, 14, 13, 12, 11)]
+    assert batch(0, 2, [*[(f"S{n}", "1", str(n)) for n in range(11, 16)], ("P3", "2", "3"), ("P20", "2", "20")]) == first
+    assert batch(1, 0, [("S5", "1", "5"), ("R11", "1", "10.5"), ("P4", "2", "4"), ("P16", "2", "16")]) == [*first[:4], ("R11", "ann", 11)]
+    assert [r.score_id for r in spark.read.parquet(f"{state.folder}/clean_scores/epoch=1").collect()] == ["R11"]
+    assert [r.score_id for r in spark.read.parquet(f"{state.folder}/pending/epoch=1").collect()] == ["P16"]
+    assert batch(2, 3, []) == [("P20", "bob", 20), ("P16", "bob", 16), *first[:3]]
+    assert spark.read.parquet(f"{state.folder}/clean_scores/epoch=2").count() == 2
