@@ -103,3 +103,12 @@ def test_empty_tables(spark):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert archives.read_archives(archives.write_archives(pages)).collect() == []
     assert tokens.encode(empty.withColumn("ids", F.lit(1)), TOKENIZER).collect() == []
+
+
+def test_words_in_use_stay_remembered(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 3)
+    asked = []
+    memory = tokens.Memory(lambda word: asked.append(word) or word.upper())
+    for other in "bcdefghijk":
+        assert memory["a"] + memory[other] == "A" + other.upper()
+    assert asked.count("a") == 1 and len(memory) + len(memory.older) <= 6
